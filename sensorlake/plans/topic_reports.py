@@ -17,6 +17,8 @@ from sensorlake.operators import records as R
 from sensorlake.operators.sequence import with_previous
 from sensorlake.plans.common import lake
 from sensorlake.plans.landing_reports import consumed_records
+from sensorlake.session import fresh_dir
+from sensorlake.sinks import fs
 from sensorlake.sources.tables import LANDING_LINES, REPLAY_STARTS, TOPIC_MESSAGES
 
 # Offsets are walked in blocks of this many positions when a partition is scanned.
@@ -171,6 +173,35 @@ def first_received(envelope: DataFrame) -> DataFrame:
                        F.col("_m.humidity").alias("humidity"), event_day(F.col("event_time")).alias("day"))
 
 
+def upsert_first_seen(spark: SparkSession, rows: DataFrame, table_path: str, fmt: str = "parquet") -> DataFrame:
+    """Insert rows whose (sensor_id, event_time) the table does not hold yet; kept
+    rows are never replaced, so a rerun adds nothing.  Delta tables use MERGE; a
+    Parquet table gets the new keys appended after an anti join."""
+    keys = ["sensor_id", "event_time"]
+    if fmt == "delta":
+        from delta.tables import DeltaTable  # optional dependency, only for Delta tables
+        if not DeltaTable.isDeltaTable(spark, table_path):
+            rows.write.format("delta").save(table_path)
+        else:
+            (DeltaTable.forPath(spark, table_path).alias("t")
+             .merge(rows.alias("n"), "t.sensor_id <=> n.sensor_id AND t.event_time = n.event_time")
+             .whenNotMatchedInsertAll().execute())
+        return spark.read.format("delta").load(table_path)
+    fresh = rows
+    if fs.exists(spark, table_path):
+        current = spark.read.format(fmt).schema(rows.schema).load(table_path)
+        fresh = rows.join(current.select(*keys), keys, "left_anti")
+    fresh.write.format(fmt).mode("append").save(table_path)
+    return spark.read.format(fmt).schema(rows.schema).load(table_path)
+
+
+def silver_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Silver events upserted into a table keyed by (sensor_id, event_time), keeping
+    the first message received."""
+    table = fresh_dir(spark, "silver_dedup") + "/table"
+    return upsert_first_seen(spark, first_received(_topic(spark, root)), table)
+
+
 def curated_union_report(lines: DataFrame, envelope: DataFrame) -> DataFrame:
     files = (consumed_records(lines).where(F.col("outcome") == R.ACCEPTED)
              .select(F.lit("files").alias("source"), "sensor_id", "temperature", "humidity",

@@ -8,11 +8,11 @@ in place with transactions.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensorlake.sinks import fs
+
 # Rows per output file when rewriting tables: bounds file size without a count.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -60,15 +60,13 @@ def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
-def _versions(path: str) -> list[str]:
-    if not os.path.isdir(path):
-        return []
-    return sorted(d for d in os.listdir(path) if d.startswith("version="))
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(d for d in fs.list_names(spark, path) if d.startswith("version="))
 
 
 def current_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """Latest version of a versioned Parquet table, or None when it has none yet."""
-    versions = _versions(path)
+    versions = _versions(spark, path)
     if not versions:
         return None
     return read_back(spark, f"{path}/{versions[-1]}", schema)
@@ -78,7 +76,7 @@ def write_new_version(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of a versioned Parquet table; readers switch
     to it once it is complete.  Older versions are kept for readers still using
     them."""
-    versions = _versions(path)
+    versions = _versions(df.sparkSession, path)
     number = int(versions[-1].split("=")[1]) + 1 if versions else 1
     target = f"{path}/version={number:06d}"
     df.write.mode("errorifexists").parquet(target)
