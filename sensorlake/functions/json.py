@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
-INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+# JSON types are told apart by the first three letters of ``schema_of_variant``:
+# OBJ(ECT), ARR(AY), STR(ING), BOO(LEAN), VOI(D) for JSON null, and the numeric
+# types below.  A prefix test is much cheaper than a regular expression per value.
+NUMBER_KINDS = ["BIG", "INT", "SMA", "TIN", "DEC", "DOU", "FLO"]
+INTEGER_KINDS = ["BIG", "INT", "SMA", "TIN"]
+OBJECT = "OBJ"
+ARRAY = "ARR"
+STRING = "STR"
+NULL = "VOI"
 
 
 def parse(text: Column) -> Column:
@@ -22,9 +29,9 @@ def parse(text: Column) -> Column:
 
 
 def kind(value: Column) -> Column:
-    """JSON type of a VARIANT: OBJECT, ARRAY, STRING, BOOLEAN, VOID (JSON null), a
-    numeric kind such as BIGINT, DECIMAL or DOUBLE, or NULL for a missing value."""
-    return F.regexp_extract(F.schema_of_variant(value), r"^[A-Z]+", 0)
+    """JSON type of a VARIANT as a three-letter code (see ``OBJECT``, ``ARRAY``,
+    ``STRING``, ``NULL`` and ``NUMBER_KINDS``); NULL for a missing value."""
+    return F.substring(F.schema_of_variant(value), 1, 3)
 
 
 def field(obj: Column, name: str) -> Column:
@@ -47,21 +54,21 @@ def as_text(value: Column) -> Column:
     """A string field as sent; any other non-null value as its JSON text (so the
     number 7 gives "7"), as Spark's JSON reader does for a string column."""
     k = kind(value)
-    return (F.when(k == "STRING", F.variant_get(value, "$", "string"))
-            .when(k == "VOID", F.lit(None).cast("string"))
+    return (F.when(k == STRING, F.variant_get(value, "$", "string"))
+            .when(k == NULL, F.lit(None).cast("string"))
             .otherwise(F.to_json(value)))
 
 
 def as_string(value: Column) -> Column:
     """The value when it is a JSON string, else NULL."""
-    return F.when(kind(value) == "STRING", F.variant_get(value, "$", "string"))
+    return F.when(kind(value) == STRING, F.variant_get(value, "$", "string"))
 
 
 def as_measure(value: Column) -> Column:
     """A JSON number as a double, or NaN for the string "NaN"; anything else NULL."""
     k = kind(value)
     return (F.when(k.isin(NUMBER_KINDS), F.try_variant_get(value, "$", "double"))
-            .when((k == "STRING") & (F.variant_get(value, "$", "string") == "NaN"),
+            .when((k == STRING) & (F.variant_get(value, "$", "string") == "NaN"),
                   F.lit(float("nan"))))
 
 

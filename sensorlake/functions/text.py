@@ -29,9 +29,10 @@ def normalize_id(text: Column) -> Column:
 
 def base_name(path: Column) -> Column:
     """Last component of a slash-separated path."""
-    return F.regexp_extract(path, r"[^/]*$", 0)
+    return F.substring_index(path, "/", -1)
 
 
 def is_hidden_name(path: Column) -> Column:
     """True when a file's base name marks it as hidden or in flight ('.' or '_')."""
-    return base_name(path).rlike(r"^[._]")
+    name = base_name(path)
+    return name.startswith(".") | name.startswith("_")

@@ -78,11 +78,11 @@ def split_records(lines: DataFrame, text_col: str = "line") -> DataFrame:
     items = J.elements(doc)
     no_int = F.lit(None).cast("int")
     no_record = F.array(_piece(no_int, F.lit(None).cast("variant"), False))
-    pieces = (F.when(is_blank(F.col(text_col)), no_record)
-              .when((kind == "ARRAY") & (F.size(items) > 0),
-                    F.transform(items, lambda e, i: _piece(i + 1, e, True)))
-              .when(kind == "ARRAY", no_record)
-              .otherwise(F.array(_piece(no_int, doc, True))))
+    one = F.array(_piece(no_int, doc, True))
+    pieces = (F.when(doc.isNull(), F.when(is_blank(F.col(text_col)), no_record).otherwise(one))
+              .when(kind != J.ARRAY, one)
+              .when(F.size(items) > 0, F.transform(items, lambda e, i: _piece(i + 1, e, True)))
+              .otherwise(no_record))
     out = parsed.select(*[F.col(c) for c in lines.columns], F.inline(pieces))
     return out.withColumn("first_of_line", F.col("element").isNull() | (F.col("element") == 1))
 
@@ -93,7 +93,7 @@ def wide_fields(records: DataFrame) -> DataFrame:
     rec = F.col("record")
     staged = records.select(
         "*",
-        (J.kind(rec) == "OBJECT").alias("_is_object"),
+        (J.kind(rec) == J.OBJECT).alias("_is_object"),
         J.field(rec, "sensor_id").alias("_sid"),
         J.field(rec, "temperature").alias("_temp"),
         J.field(rec, "humidity").alias("_hum"),
@@ -160,7 +160,7 @@ def narrow_fields(records: DataFrame) -> DataFrame:
     rec = F.col("record")
     staged = records.select(
         "*",
-        (J.kind(rec) == "OBJECT").alias("_is_object"),
+        (J.kind(rec) == J.OBJECT).alias("_is_object"),
         *[J.field(rec, name).alias(f"_{name}") for name in
           ["timestamp", "device_id", "building", "floor", "type", "value", "unit"]],
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import json as J
+from sensorlake.functions.text import is_hidden_name
 from sensorlake.operators import records as R
 from sensorlake.plans.common import lake
 from sensorlake.sources.tables import LANDING_LINES
@@ -146,7 +147,7 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edited_files_report(lines: DataFrame) -> DataFrame:
-    visible = lines.where(~F.regexp_extract("path", r"[^/]*$", 0).rlike(r"^[._]"))
+    visible = lines.where(~is_hidden_name(F.col("path")))
     versions = visible.groupBy("path").agg(
         F.count_distinct("modified").alias("versions"),
         F.min("modified").alias("first_modified"), F.max("modified").alias("last_modified"))
