@@ -110,3 +110,80 @@ def consumed_lines(rows):
         if r["path"] not in first or r["modified"] < first[r["path"]]:
             first[r["path"]] = r["modified"]
     return [r for r in rows if first.get(r["path"]) == r["modified"]]
+
+
+def landing_records(rows):
+    """Per record of consumed landing files: dict with path, line_no, element,
+    line, record (parsed JSON or None), outcome, fields."""
+    out = []
+    for r in consumed_lines(rows):
+        for element, rec in records_of_line(r["line"]):
+            outcome, kept = wide_outcome(rec)
+            et = rec.get("event_time") if isinstance(rec, dict) else None
+            out.append({
+                "path": r["path"], "modified": r["modified"], "line_no": r["line_no"], "element": element,
+                "line": r["line"], "record": rec, "outcome": outcome, "kept": kept,
+                "sensor_id": as_text(rec.get("sensor_id")) if isinstance(rec, dict) else None,
+                "temperature": as_measure(rec.get("temperature")) if isinstance(rec, dict) else None,
+                "humidity": as_measure(rec.get("humidity")) if isinstance(rec, dict) else None,
+                "event_time": et if isinstance(et, str) else None,
+            })
+    return out
+
+
+def topic_records(rows):
+    """Per topic record: dict with envelope fields, outcome and kept row."""
+    out = []
+    for r in rows:
+        value = r["value"]
+        rec, outcome, kept = None, None, None
+        if value is None or len(value) == 0:
+            outcome = "empty_value"
+        else:
+            try:
+                text = bytes(value).decode("utf-8")
+            except UnicodeDecodeError:
+                text = None
+            rec = loads(text) if text is not None else None
+            outcome, kept = wide_outcome(rec)
+        et = rec.get("event_time") if isinstance(rec, dict) else None
+        out.append({**r, "record": rec, "outcome": outcome, "kept": kept,
+                    "sensor_id": as_text(rec.get("sensor_id")) if isinstance(rec, dict) else None,
+                    "temperature": as_measure(rec.get("temperature")) if isinstance(rec, dict) else None,
+                    "humidity": as_measure(rec.get("humidity")) if isinstance(rec, dict) else None,
+                    "event_time": et if isinstance(et, str) else None})
+    return out
+
+
+def as_int(value):
+    if isinstance(value, bool) or not isinstance(value, int):
+        return None
+    return value if -2**31 <= value < 2**31 else None
+
+
+def as_number(value):
+    if isinstance(value, bool) or not isinstance(value, (int, float)):
+        return None
+    return float(value)
+
+
+def narrow_records(rows):
+    out = []
+    for r in consumed_lines(rows):
+        for element, rec in records_of_line(r["line"]):
+            if not isinstance(rec, dict):
+                outcome = "malformed"
+            elif rec.get("device_id") is None:
+                outcome = "missing_device_id"
+            elif parse_zoned_time(rec.get("timestamp")) is None:
+                outcome = "bad_timestamp"
+            else:
+                outcome = "accepted"
+            kept = None
+            if outcome == "accepted":
+                kept = {"device_id": as_text(rec["device_id"]), "building": as_text(rec.get("building")),
+                        "floor": as_int(rec.get("floor")), "type": as_text(rec.get("type")),
+                        "value": as_number(rec.get("value")), "unit": as_text(rec.get("unit")),
+                        "event_time": parse_zoned_time(rec["timestamp"])}
+            out.append({"path": r["path"], "outcome": outcome, "kept": kept})
+    return out
