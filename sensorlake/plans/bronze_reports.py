@@ -21,8 +21,9 @@ from sensorlake.sources.tables import BRONZE_READINGS
 
 # Quantile sketches: rank error at most 1/ACCURACY of the group's size.
 QUANTILE_ACCURACY = 10_000
-# HyperLogLog sketch size (log2 of buckets): about 0.8% standard error.
-HLL_LG_K = 14
+# Theta sketch size (log2 of nominal entries): exact up to 16384 distinct values,
+# about 0.8% relative standard error beyond.
+THETA_LG_K = 14
 # Plausible ranges for measures, inclusive.
 TEMPERATURE_RANGE = (-40.0, 85.0)
 HUMIDITY_RANGE = (0.0, 100.0)
@@ -259,17 +260,19 @@ def daily_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     return daily_active_report(_bronze(spark, root))
 
 
-def approx_daily_active_report(bronze: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    sketch = F.hll_sketch_agg("sensor_id", lg_k)
-    return bronze.groupBy("day").agg(F.hll_sketch_estimate(sketch).alias("sensors_approx"),
+def approx_daily_active_report(bronze: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    # Sketches skip empty strings, and "" is a sensor id of its own: prefix every id.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("#"), F.col("sensor_id")), lg_k)
+    return bronze.groupBy("day").agg(F.theta_sketch_estimate(sketch).cast("long").alias("sensors_approx"),
                                      F.count("*").alias("rows"))
 
 
 def approx_daily_active_sensors(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct sensors per day from mergeable HyperLogLog sketches.
+    """Approximate distinct sensors per day from mergeable theta sketches.
 
-    Small days are counted exactly by the sketch's list mode; large ones within
-    about 1% relative error.
+    A sketch keeps exact hashes until it fills, so days with fewer than 16384
+    sensors are counted exactly; larger ones within about 1% relative error.  The
+    sketches are combined map-side, so no sensor list is shuffled.
     """
     return approx_daily_active_report(_bronze(spark, root))
 
