@@ -25,6 +25,8 @@ TEMPERATURE_RANGE = (-40.0, 85.0)
 CLUSTERS = 4
 SEED = 20250301
 FORECAST_HOURS = 24
+# Hours of recent history that set the forecast's starting level.
+RECENT_HOURS = 24
 # Origin of the hourly time axis of the forecast model.
 HOUR_ORIGIN = "2025-03-01 00:00:00"
 # Robust z-score above which a reading may be flagged, and the share flagged at most.
@@ -92,42 +94,47 @@ def sensor_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_means(bronze: DataFrame) -> DataFrame:
-    """Each sensor's hourly mean temperature, with the hour index since the origin."""
+    """Each sensor's hourly mean of plausible temperatures, with the hour index
+    since the origin.  Implausible readings (sensor faults) would dominate a mean."""
+    t = valid("temperature")
+    plausible = F.when(t.between(*TEMPERATURE_RANGE), t)
     hour = F.date_trunc("hour", "event_time")
-    means = (bronze.groupBy("sensor_id", hour.alias("hour")).agg(F.avg(valid("temperature")).alias("mean"))
+    means = (bronze.groupBy("sensor_id", hour.alias("hour")).agg(F.avg(plausible).alias("mean"))
              .where(F.col("mean").isNotNull()))
     index = (F.unix_seconds("hour") - F.unix_seconds(F.to_timestamp(F.lit(HOUR_ORIGIN)))) / F.lit(3600.0)
     return means.withColumn("x", index)
 
 
-def fit_forecast_model(history: DataFrame) -> DataFrame:
-    """Per sensor: a linear trend over hours plus an hour-of-day profile of the
-    residuals (the daily cycle).  Returns one row per (sensor, hour of day) with
-    the trend parameters repeated."""
-    trend = history.groupBy("sensor_id").agg(
-        F.regr_slope("mean", "x").alias("_b"), F.regr_intercept("mean", "x").alias("_a"),
-        F.avg("mean").alias("_level"), F.var_pop("x").alias("_vx"), F.max("hour").alias("last_hour"),
-        F.count("*").alias("history_hours"))
-    trend = trend.select("sensor_id", "last_hour", "history_hours",
-                         F.when(F.col("_vx") > 0, F.col("_b")).otherwise(F.lit(0.0)).alias("slope"),
-                         F.when(F.col("_vx") > 0, F.col("_a")).otherwise(F.col("_level")).alias("intercept"))
-    residuals = history.join(trend, "sensor_id").select(
-        "sensor_id", F.hour("hour").alias("hod"),
-        (F.col("mean") - F.col("intercept") - F.col("slope") * F.col("x")).alias("_res"))
-    profile = residuals.groupBy("sensor_id", "hod").agg(F.avg("_res").alias("season"))
-    return trend, profile
+def fit_forecast_model(history: DataFrame, recent_hours: int = RECENT_HOURS):
+    """Per sensor: the daily cycle (mean deviation per hour of day), a linear trend
+    of the de-seasonalized series and its recent level (mean over the sensor's last
+    ``recent_hours`` hours).  Returns (per-sensor parameters, per-hour-of-day cycle)."""
+    hod = F.hour("hour")
+    overall = history.groupBy("sensor_id").agg(F.avg("mean").alias("_overall"), F.max("hour").alias("last_hour"),
+                                               F.count("*").alias("history_hours"))
+    cycle = (history.join(overall, "sensor_id")
+             .groupBy("sensor_id", hod.alias("hod")).agg(F.avg(F.col("mean") - F.col("_overall")).alias("season")))
+    flat = (history.withColumn("hod", hod).join(cycle, ["sensor_id", "hod"])
+            .join(overall, "sensor_id")
+            .select("sensor_id", "x", "hour", "last_hour", (F.col("mean") - F.col("season")).alias("_d")))
+    recent = F.col("hour") > F.col("last_hour") - F.make_interval(hours=F.lit(recent_hours))
+    params = flat.groupBy("sensor_id").agg(
+        F.regr_slope("_d", "x").alias("_b"), F.var_pop("x").alias("_vx"),
+        F.avg(F.when(recent, F.col("_d"))).alias("level"), F.max("x").alias("last_x"))
+    params = params.join(overall, "sensor_id").select(
+        "sensor_id", "last_hour", "history_hours", "level", "last_x",
+        F.when(F.col("_vx") > 0, F.col("_b")).otherwise(F.lit(0.0)).alias("slope"))
+    return params, cycle
 
 
 def forecast(history: DataFrame, hours: int = FORECAST_HOURS) -> DataFrame:
-    trend, profile = fit_forecast_model(history)
-    steps = trend.select("*", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("step"))
-    target = F.col("last_hour") + F.make_interval(hours=F.col("step"))
-    origin = F.unix_seconds(F.to_timestamp(F.lit(HOUR_ORIGIN)))
-    ahead = steps.select("sensor_id", "step", "history_hours", "slope", "intercept", target.alias("forecast_hour"))
-    ahead = ahead.withColumn("x", (F.unix_seconds("forecast_hour") - origin) / F.lit(3600.0)) \
+    """Forecast = recent level + trend per hour ahead + the hour of day's cycle."""
+    params, cycle = fit_forecast_model(history)
+    steps = params.select("*", F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("step"))
+    ahead = steps.withColumn("forecast_hour", F.col("last_hour") + F.make_interval(hours=F.col("step"))) \
                  .withColumn("hod", F.hour("forecast_hour"))
-    joined = ahead.join(profile, ["sensor_id", "hod"], "left")
-    value = F.col("intercept") + F.col("slope") * F.col("x") + F.coalesce(F.col("season"), F.lit(0.0))
+    joined = ahead.join(cycle, ["sensor_id", "hod"], "left")
+    value = F.col("level") + F.col("slope") * F.col("step") + F.coalesce(F.col("season"), F.lit(0.0))
     return joined.select("sensor_id", F.col("step").cast("int"), "forecast_hour",
                          value.alias("forecast_temperature"), "history_hours")
 
@@ -138,7 +145,7 @@ def forecast_report(bronze: DataFrame, hours: int = FORECAST_HOURS) -> DataFrame
 
 def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's hourly mean temperature forecast for the 24 hours after its
-    last observed hour: linear trend plus the sensor's daily cycle."""
+    last observed hour: recent level, linear trend and the sensor's daily cycle."""
     return forecast_report(_bronze(spark, root))
 
 
