@@ -50,33 +50,43 @@ def object_keys(obj: Column) -> Column:
     return F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
 
 
-def as_text(value: Column) -> Column:
+def is_object(value: Column) -> Column:
+    """True when a VARIANT holds a JSON object (a cheap header check: the cast to an
+    empty struct reads no fields)."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
+def as_text(value: Column, k: Column | None = None) -> Column:
     """A string field as sent; any other non-null value as its JSON text (so the
-    number 7 gives "7"), as Spark's JSON reader does for a string column."""
-    k = kind(value)
+    number 7 gives "7"), as Spark's JSON reader does for a string column.
+    ``k`` is the value's :func:`kind`, when already computed."""
+    k = kind(value) if k is None else k
     return (F.when(k == STRING, F.variant_get(value, "$", "string"))
             .when(k == NULL, F.lit(None).cast("string"))
             .otherwise(F.to_json(value)))
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: Column, k: Column | None = None) -> Column:
     """The value when it is a JSON string, else NULL."""
-    return F.when(kind(value) == STRING, F.variant_get(value, "$", "string"))
+    k = kind(value) if k is None else k
+    return F.when(k == STRING, F.variant_get(value, "$", "string"))
 
 
-def as_measure(value: Column) -> Column:
+def as_measure(value: Column, k: Column | None = None) -> Column:
     """A JSON number as a double, or NaN for the string "NaN"; anything else NULL."""
-    k = kind(value)
+    k = kind(value) if k is None else k
     return (F.when(k.isin(NUMBER_KINDS), F.try_variant_get(value, "$", "double"))
             .when((k == STRING) & (F.variant_get(value, "$", "string") == "NaN"),
                   F.lit(float("nan"))))
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: Column, k: Column | None = None) -> Column:
     """A JSON number as a double; anything else NULL."""
-    return F.when(kind(value).isin(NUMBER_KINDS), F.try_variant_get(value, "$", "double"))
+    k = kind(value) if k is None else k
+    return F.when(k.isin(NUMBER_KINDS), F.try_variant_get(value, "$", "double"))
 
 
-def as_int(value: Column) -> Column:
+def as_int(value: Column, k: Column | None = None) -> Column:
     """A JSON integer that fits an INT; anything else (text, fractions) NULL."""
-    return F.when(kind(value).isin(INTEGER_KINDS), F.try_variant_get(value, "$", "int"))
+    k = kind(value) if k is None else k
+    return F.when(k.isin(INTEGER_KINDS), F.try_variant_get(value, "$", "int"))

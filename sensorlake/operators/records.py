@@ -42,6 +42,14 @@ NARROW_OUTCOMES = [MALFORMED, MISSING_DEVICE_ID, BAD_TIMESTAMP, ACCEPTED]
 WIDE_FIELDS = ["sensor_id", "temperature", "humidity", "event_time"]
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-element generator, so each row's columns are computed
+    once.  Without it, a later filter on a derived column (such as ``outcome``) is
+    pushed below the projections with the whole parsing chain inlined into its
+    condition, and the parse runs twice for every kept record."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def consumed_versions(lines: DataFrame) -> DataFrame:
     """Lines of the files a folder stream consumes.
 
@@ -72,15 +80,15 @@ def split_records(lines: DataFrame, text_col: str = "line") -> DataFrame:
     (the record as a VARIANT; NULL when the text is not JSON), ``is_record`` and
     ``first_of_line`` (true on exactly one row per line).
     """
-    parsed = lines.withColumn("_doc", J.parse(F.col(text_col)))
-    doc = F.col("_doc")
-    kind = J.kind(doc)
-    items = J.elements(doc)
+    doc_text = F.col(text_col)
+    parsed = lines.withColumn("_doc", J.parse(doc_text))
+    parsed = parsed.withColumn("_items", J.elements(F.col("_doc")))
+    doc, items = F.col("_doc"), F.col("_items")
     no_int = F.lit(None).cast("int")
     no_record = F.array(_piece(no_int, F.lit(None).cast("variant"), False))
     one = F.array(_piece(no_int, doc, True))
-    pieces = (F.when(doc.isNull(), F.when(is_blank(F.col(text_col)), no_record).otherwise(one))
-              .when(kind != J.ARRAY, one)
+    pieces = (F.when(doc.isNull(), F.when(is_blank(doc_text), no_record).otherwise(one))
+              .when(items.isNull(), one)
               .when(F.size(items) > 0, F.transform(items, lambda e, i: _piece(i + 1, e, True)))
               .otherwise(no_record))
     out = parsed.select(*[F.col(c) for c in lines.columns], F.inline(pieces))
@@ -90,28 +98,35 @@ def split_records(lines: DataFrame, text_col: str = "line") -> DataFrame:
 def wide_fields(records: DataFrame) -> DataFrame:
     """Adds the Wide fields read from ``record``, the parsed ``event_time_ts``, the
     raw ``event_time`` text and the ``outcome`` (NULL on placeholder rows)."""
-    rec = F.col("record")
-    staged = records.select(
-        "*",
-        (J.kind(rec) == J.OBJECT).alias("_is_object"),
-        J.field(rec, "sensor_id").alias("_sid"),
-        J.field(rec, "temperature").alias("_temp"),
-        J.field(rec, "humidity").alias("_hum"),
-        J.field(rec, "event_time").alias("_time"),
-    )
+    staged = _field_kinds(records, {"_sid": "sensor_id", "_temp": "temperature", "_hum": "humidity",
+                                    "_time": "event_time"})
+
+    def typed_field(name, rule):
+        return rule(F.col(name), F.col(f"{name}_k"))
+
     typed = staged.select(
         *[F.col(c) for c in records.columns], "_is_object",
-        J.as_text(F.col("_sid")).alias("sensor_id"),
-        J.as_measure(F.col("_temp")).alias("temperature"),
-        J.as_measure(F.col("_hum")).alias("humidity"),
-        J.as_string(F.col("_time")).alias("event_time"),
+        typed_field("_sid", J.as_text).alias("sensor_id"),
+        typed_field("_temp", J.as_measure).alias("temperature"),
+        typed_field("_hum", J.as_measure).alias("humidity"),
+        typed_field("_time", J.as_string).alias("event_time"),
     ).withColumn("event_time_ts", parse_event_time(F.col("event_time")))
     outcome = (F.when(~F.col("is_record"), F.lit(None).cast("string"))
                .when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit(MALFORMED))
                .when(F.col("sensor_id").isNull(), F.lit(MISSING_SENSOR_ID))
                .when(F.col("event_time_ts").isNull(), F.lit(BAD_EVENT_TIME))
                .otherwise(F.lit(ACCEPTED)))
-    return typed.withColumn("outcome", outcome).drop("_is_object")
+    return evaluate_once(typed.withColumn("outcome", outcome).drop("_is_object"))
+
+
+def _field_kinds(records: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Adds, for each alias -> JSON field name, the field's value (``alias``) and its
+    JSON kind (``alias_k``), plus ``_is_object``.  Kinds get columns of their own so
+    the typing rules read them instead of recomputing them per branch."""
+    rec = F.col("record")
+    with_values = records.select("*", J.is_object(rec).alias("_is_object"),
+                                 *[J.field(rec, name).alias(alias) for alias, name in fields.items()])
+    return with_values.select("*", *[J.kind(F.col(alias)).alias(f"{alias}_k") for alias in fields])
 
 
 def landing_records(lines: DataFrame) -> DataFrame:
@@ -146,7 +161,7 @@ def decode_messages(envelope: DataFrame) -> DataFrame:
                           F.lit(True).alias("is_record"))
     fields = wide_fields(doc)
     outcome = F.when(F.col("_empty"), F.lit(EMPTY_VALUE)).otherwise(F.col("outcome"))
-    return fields.withColumn("outcome", outcome).drop("_empty", "is_record")
+    return evaluate_once(fields.withColumn("outcome", outcome).drop("_empty", "is_record"))
 
 
 def narrow_fields(records: DataFrame) -> DataFrame:
@@ -157,29 +172,25 @@ def narrow_fields(records: DataFrame) -> DataFrame:
     accepted when device_id is present and ``timestamp`` is ISO-8601 with 'Z' or a
     ±HH:mm offset naming a real time.
     """
-    rec = F.col("record")
-    staged = records.select(
-        "*",
-        (J.kind(rec) == J.OBJECT).alias("_is_object"),
-        *[J.field(rec, name).alias(f"_{name}") for name in
-          ["timestamp", "device_id", "building", "floor", "type", "value", "unit"]],
-    )
+    names = ["timestamp", "device_id", "building", "floor", "type", "value", "unit"]
+    staged = _field_kinds(records, {f"_{n}": n for n in names})
+
+    def typed_field(name, rule):
+        return rule(F.col(f"_{name}"), F.col(f"_{name}_k")).alias(name)
+
     typed = staged.select(
         *[F.col(c) for c in records.columns], "_is_object",
-        J.as_text(F.col("_device_id")).alias("device_id"),
-        J.as_text(F.col("_building")).alias("building"),
-        J.as_int(F.col("_floor")).alias("floor"),
-        J.as_text(F.col("_type")).alias("type"),
-        J.as_number(F.col("_value")).alias("value"),
-        J.as_text(F.col("_unit")).alias("unit"),
-        J.as_string(F.col("_timestamp")).alias("timestamp"),
+        typed_field("device_id", J.as_text), typed_field("building", J.as_text),
+        typed_field("floor", J.as_int), typed_field("type", J.as_text),
+        typed_field("value", J.as_number), typed_field("unit", J.as_text),
+        typed_field("timestamp", J.as_string),
     ).withColumn("event_time", parse_zoned_time(F.col("timestamp")))
     outcome = (F.when(~F.col("is_record"), F.lit(None).cast("string"))
                .when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit(MALFORMED))
                .when(F.col("device_id").isNull(), F.lit(MISSING_DEVICE_ID))
                .when(F.col("event_time").isNull(), F.lit(BAD_TIMESTAMP))
                .otherwise(F.lit(ACCEPTED)))
-    return typed.withColumn("outcome", outcome).drop("_is_object")
+    return evaluate_once(typed.withColumn("outcome", outcome).drop("_is_object"))
 
 
 def narrow_records(lines: DataFrame) -> DataFrame:
