@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.plans.common import lake, valid
+from sensorlake.session import shared_dir
 from sensorlake.sources.tables import BRONZE_READINGS
 
 TEMPERATURE_RANGE = (-40.0, 85.0)
@@ -68,7 +69,11 @@ def sensor_profiles(bronze: DataFrame) -> DataFrame:
 
 
 def clusters_report(bronze: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    profiles = sensor_profiles(bronze)
+    # One row per sensor, read by the imputation, the scaler and every k-means
+    # iteration: written once to the shared checkpoint folder instead of being
+    # re-aggregated from Bronze each time.
+    shared_dir(bronze.sparkSession)
+    profiles = sensor_profiles(bronze).checkpoint(eager=True)
     features = ["avg_temperature", "avg_humidity", "std_temperature", "std_humidity"]
     means = profiles.agg(*[F.avg(c).alias(c) for c in features])
     filled = profiles.select("sensor_id", "rows", *[

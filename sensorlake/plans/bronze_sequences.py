@@ -136,24 +136,32 @@ def moving_average_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minute_grid_report(bronze: DataFrame) -> DataFrame:
+    """One row per sensor and minute from its first to its last reading minute.
+
+    The scans run on the minutes that have readings only: their forward-filled value
+    (last known mean) and the previous such minute.  Each of those rows then emits
+    itself plus the empty minutes between the previous reading minute and itself,
+    filled with the value known before the gap.  The full grid is produced by an
+    explode at the end, without being shuffled.
+    """
     minute = F.date_trunc("minute", "event_time")
     per_minute = bronze.groupBy("sensor_id", minute.alias("minute")).agg(
         F.avg(valid("temperature")).alias("_mean"), F.count("*").alias("readings"))
-    spans = per_minute.groupBy("sensor_id").agg(F.min("minute").alias("_lo"), F.max("minute").alias("_hi"))
-    hours = spans.select(
-        "sensor_id", "_lo", "_hi",
-        F.explode(F.sequence(F.date_trunc("hour", "_lo"), F.date_trunc("hour", "_hi"),
-                             F.expr("INTERVAL 1 HOUR"))).alias("_hour"))
-    grid = hours.select(
-        "sensor_id",
-        F.explode(F.sequence(F.greatest("_hour", "_lo"),
-                             F.least(F.col("_hour") + F.expr("INTERVAL 59 MINUTES"), F.col("_hi")),
-                             F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
-    full = grid.join(per_minute, ["sensor_id", "minute"], "left")
-    filled = with_last_known(full, ["sensor_id"], "minute", time_chunk(F.col("minute"), CHUNK_SECONDS),
-                             "_mean", "temperature")
-    return filled.select("sensor_id", "minute", "temperature", F.col("_mean").isNull().alias("filled"),
-                         F.coalesce("readings", F.lit(0)).alias("readings"))
+    chunk = time_chunk(F.col("minute"), CHUNK_SECONDS)
+    known = with_last_known(per_minute, ["sensor_id"], "minute", chunk, "_mean", "_known")
+    linked = with_previous(known, ["sensor_id"], "minute", chunk, carry=["_known"])
+    one_minute = F.expr("INTERVAL 1 MINUTE")
+    gap = F.when(F.col("prev_minute") < F.col("minute") - one_minute,
+                 F.sequence(F.col("prev_minute") + one_minute, F.col("minute") - one_minute, one_minute))
+    minutes = F.concat(F.coalesce(gap, F.array().cast("array<timestamp>")), F.array(F.col("minute")))
+    exploded = linked.select("sensor_id", "minute", "_mean", "_known", "prev__known", "readings",
+                             F.explode(minutes).alias("_m"))
+    own = F.col("_m") == F.col("minute")
+    return exploded.select(
+        "sensor_id", F.col("_m").alias("minute"),
+        F.when(own, F.col("_known")).otherwise(F.col("prev__known")).alias("temperature"),
+        F.when(own, F.col("_mean").isNull()).otherwise(F.lit(True)).alias("filled"),
+        F.when(own, F.col("readings")).otherwise(F.lit(0)).alias("readings"))
 
 
 def minute_resample_ffill(spark: SparkSession, root: str) -> DataFrame:
