@@ -382,3 +382,17 @@ def daily_rollup_report(bronze: DataFrame) -> DataFrame:
 def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Counts and mean temperature per (day, sensor), per day and overall."""
     return daily_rollup_report(_bronze(spark, root))
+
+
+def coverage_report(bronze: DataFrame, slot_minutes: int = 5) -> DataFrame:
+    slot = F.floor(F.unix_seconds("event_time") / F.lit(slot_minutes * 60))
+    per_day = 24 * 60 // slot_minutes
+    slots = bronze.select("sensor_id", "day", slot.alias("_slot")).distinct()
+    return (slots.groupBy("sensor_id", "day").agg(F.count("*").alias("slots"))
+            .select("sensor_id", "day", "slots", (F.col("slots") / F.lit(float(per_day))).alias("coverage")))
+
+
+def sensor_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and day: five-minute slots (of 288) holding at least one reading,
+    and that share of the day."""
+    return coverage_report(_bronze(spark, root))

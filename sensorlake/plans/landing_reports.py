@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import json as J
 from sensorlake.functions.text import is_hidden_name
+from sensorlake.functions.time import seconds_between
 from sensorlake.operators import records as R
 from sensorlake.plans.common import lake
 from sensorlake.sources.tables import LANDING_LINES
@@ -167,3 +168,15 @@ def edited_files_report(lines: DataFrame) -> DataFrame:
 def edited_files(spark: SparkSession, root: str) -> DataFrame:
     """Landing paths rewritten after being consumed; their edits are ignored."""
     return edited_files_report(_landing(spark, root))
+
+
+def file_latency_report(lines: DataFrame) -> DataFrame:
+    stats = file_stats_report(lines)
+    lag = seconds_between(F.col("modified"), F.col("last_event_time"))
+    return stats.select("path", "modified", "accepted", "last_event_time", lag.alias("latency_seconds"))
+
+
+def landing_file_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per consumed landing file: how long after its newest accepted reading the
+    file appeared (whole seconds, rounded down; NULL when nothing was accepted)."""
+    return file_latency_report(_landing(spark, root))

@@ -233,3 +233,14 @@ def source_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per day, readings found only in the files, only in the topic, or in both."""
     return source_overlap_report(lake(spark, root, LANDING_LINES), _topic(spark, root))
 
+
+
+def silver_quality_report_of(envelope: DataFrame) -> DataFrame:
+    from sensorlake.plans.bronze_reports import quality_report_of
+    return quality_report_of(R.curate(R.decode_messages(envelope)))
+
+
+def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the events the Silver job keeps: rows, NULL measures and surplus
+    copies of a (sensor, time) pair; the topic twin of ``quality_report``."""
+    return silver_quality_report_of(_topic(spark, root))

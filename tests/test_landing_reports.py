@@ -115,3 +115,17 @@ def test_edited_files(spark, landing):
                       for n, text in lines.items() if vs[first].get(n) != text)
         expected.append((path, len(vs), first, max(vs), ignored))
     assert same_multiset(as_tuples(L.edited_files(spark, root)), expected)
+
+
+def test_landing_file_latency(spark, landing):
+    root, _, recs = landing
+    last = {}
+    modified = {}
+    for r in recs:
+        modified[r["path"]] = r["modified"]
+        if r["outcome"] == "accepted":
+            t = r["kept"][3]
+            last[r["path"]] = max(last.get(r["path"], t), t)
+    got = {r["path"]: r["latency_seconds"] for r in L.landing_file_latency(spark, root).collect()}
+    for path, t in last.items():
+        assert got[path] == int((modified[path] - t).total_seconds() // 1)
