@@ -135,7 +135,9 @@ def redelivered_report(lines: DataFrame) -> DataFrame:
     theirs = consumed.select(F.col("path").alias("original_path"), "line_no", F.col("line").alias("_orig_line"))
     pairs = copies.select("path", "original_path").join(mine, "path").join(theirs, ["original_path", "line_no"])
     confirmed = (pairs.groupBy("path").agg(F.count_if(F.col("line") == F.col("_orig_line")).alias("_same")))
-    accepted = (R.landing_records(consumed).groupBy("path")
+    # Only the copies' lines are parsed to count the rows they added.
+    copy_lines = consumed.join(copies.select("path"), "path", "left_semi")
+    accepted = (R.landing_records(copy_lines).groupBy("path")
                 .agg(F.count_if(F.col("outcome") == R.ACCEPTED).alias("added_rows")))
     return (copies.join(confirmed, "path").where(F.col("_same") == F.col("lines"))
             .join(accepted, "path", "left")
