@@ -9,7 +9,7 @@ from sensorlake.operators.sequence import with_running_total
 
 
 def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int,
-          rank_col: str = "rank", salt_buckets: int = 64) -> DataFrame:
+          rank_col: str = "rank", salt_buckets: int | None = None) -> DataFrame:
     """The first ``k`` rows of each group in ``order`` (which must break all ties
     that matter), numbered 1..k in ``rank_col``.
 
@@ -17,8 +17,11 @@ def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int,
     the whole row and cut to k within each, then the at most ``salt_buckets * k``
     survivors of a group are ranked together.  A group with a huge share of rows
     therefore never sits in one task.  Exact repeated rows share a sub-group, so the
-    result is the same as a single ranking.
+    result is the same as a single ranking.  By default there are as many
+    sub-groups as shuffle partitions (at least 64), so they grow with the cluster.
     """
+    if salt_buckets is None:
+        salt_buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
     salted = df.withColumn("_salt", salt)
     w1 = Window.partitionBy(*groups, "_salt").orderBy(*order)
