@@ -189,3 +189,64 @@ def test_bronze_as_stream_and_hourly_counts(spark, workdir):
     counts = spark.read.parquet(f"{workdir}/counts").collect()
     assert [(r["sensor_id"], r["rows"]) for r in counts] == [("S-1", 2 * len(rows))]
     assert read_back(spark, f"{workdir}/copy", schemas.CURATED).count() == 2 * len(rows)
+
+
+def _bronze_file(spark, folder, name, rows, mtime):
+    df = spark.createDataFrame(rows, schemas.CURATED).coalesce(1)
+    out = f"{folder}/{name}"
+    df.write.parquet(out)
+    for f in os.listdir(out):
+        os.utime(os.path.join(out, f), (mtime, mtime))
+        if f.endswith(".parquet"):
+            os.rename(os.path.join(out, f), os.path.join(folder, f"{name}.parquet"))
+            os.utime(os.path.join(folder, f"{name}.parquet"), (mtime, mtime))
+
+
+def _reading(minute, sensor="S-1", hour=10):
+    t = dt.datetime(2025, 3, 1, hour, minute)
+    return (sensor, 20.0, 40.0, t, t, t.date())
+
+
+def test_window_watermark_emits_once_and_drops_late_rows(spark, workdir):
+    folder = f"{workdir}/bronze"
+    os.makedirs(folder)
+    batches = [[_reading(1), _reading(2), _reading(7)], [_reading(40)], [_reading(41)], [_reading(3)]]
+    for i, rows in enumerate(batches):
+        _bronze_file(spark, f"{workdir}/stage", f"b{i}", rows, 1_700_000_000 + i)
+        os.rename(f"{workdir}/stage/b{i}.parquet", f"{folder}/b{i}.parquet")
+    q = downstream.run_stream_window_watermark(spark, folder, f"{workdir}/out", f"{workdir}/ck",
+                                               trigger="availableNow", max_files_per_trigger=1)
+    finish(q, 300)
+    got = sorted((r["window_start"].minute, r["rows"]) for r in spark.read.parquet(f"{workdir}/out").collect())
+    # The 10:40 reading moves the watermark to 10:30, which closes the 10:00 and 10:05
+    # windows; Spark judges lateness by the previous batch's watermark, so the 10:03
+    # reading, two batches later, is dropped.  The 10:40 window stays open.
+    assert got == [(0, 2), (5, 1)]
+
+
+def test_streaming_dedup_drops_repeats_within_watermark(spark, workdir):
+    t0 = dt.datetime(2025, 3, 1, 10)
+
+    def msg(i, sensor, minute, hours_late=0):
+        body = {"sensor_id": sensor, "temperature": 1.0, "event_time": (t0 + dt.timedelta(minutes=minute))
+                .strftime("%Y-%m-%d %H:%M:%S")}
+        return (None, json.dumps(body).encode(), "sensor_feed", 0, i, t0 + dt.timedelta(hours=hours_late), 0)
+
+    batches = [[msg(0, "S-1", 0), msg(1, "S-1", 0), msg(2, "S-2", 0)],
+               [msg(3, "S-1", 0), msg(4, "S-3", 60 * 30)],
+               [msg(5, "S-1", 0, 30)]]
+    for i, rows in enumerate(batches):
+        path = f"{workdir}/topic/b{i}"
+        _envelopes(spark, rows).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    events = ingest.silver_stream(spark, f"{workdir}/topic/*", source_format="parquet", max_files_per_trigger=1)
+    q = downstream.run_streaming_dedup(spark, events, f"{workdir}/out", f"{workdir}/ck", trigger="availableNow",
+                                       delay="1 day")
+    finish(q, 300)
+    got = sorted((r["sensor_id"], r["event_time"]) for r in read_back(spark, f"{workdir}/out", schemas.CURATED)
+                 .collect())
+    # S-1 at 10:00 is kept once: its repeat in the same batch and in the next one are
+    # dropped, and so is the last one, after S-3's reading 30 hours later has moved
+    # the watermark past it.
+    assert got == [("S-1", t0), ("S-2", t0), ("S-3", t0 + dt.timedelta(hours=30))]
