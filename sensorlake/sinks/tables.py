@@ -60,8 +60,14 @@ def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    return sorted(d for d in fs.list_names(spark, path) if d.startswith("version="))
+def _versions(spark: SparkSession, path: str, complete_only: bool = True) -> list[str]:
+    """Version folders of a versioned table, oldest first.  A version counts once its
+    write committed (Spark's ``_SUCCESS`` marker), so a write cut short by a lost
+    job is never read."""
+    names = sorted(d for d in fs.list_names(spark, path) if d.startswith("version="))
+    if complete_only:
+        names = [d for d in names if fs.exists(spark, f"{path}/{d}/_SUCCESS")]
+    return names
 
 
 def current_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -76,7 +82,7 @@ def write_new_version(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of a versioned Parquet table; readers switch
     to it once it is complete.  Older versions are kept for readers still using
     them."""
-    versions = _versions(df.sparkSession, path)
+    versions = _versions(df.sparkSession, path, complete_only=False)
     number = int(versions[-1].split("=")[1]) + 1 if versions else 1
     target = f"{path}/version={number:06d}"
     df.write.mode("errorifexists").parquet(target)
