@@ -23,9 +23,21 @@ STRING = "STR"
 NULL = "VOI"
 
 
+# White space allowed around a JSON document.
+JSON_SPACE = " \t\r\n"
+
+
 def parse(text: Column) -> Column:
-    """JSON text -> VARIANT; NULL when the text is not one JSON document."""
-    return F.try_parse_json(text)
+    """JSON text -> VARIANT; NULL when the text is not one JSON document.
+
+    The parser stops after the first complete value, so text trailing an object or
+    array (``{"a": 1} x``) is rejected by requiring the document to end with its
+    closing bracket.  Scalars need no such check: they are never records."""
+    doc = F.try_parse_json(text)
+    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
+    last = F.right(F.rtrim(text, F.lit(JSON_SPACE)), F.lit(1))
+    closed = (~first.isin("{", "[") | ((first == "{") & (last == "}")) | ((first == "[") & (last == "]")))
+    return F.when(closed, doc)
 
 
 def kind(value: Column) -> Column:

@@ -84,3 +84,9 @@ def test_seconds_between_rounds_down(spark):
                                 "a timestamp, b timestamp").select(
         seconds_between(F.col("a"), F.col("b")).alias("neg"), seconds_between(F.col("b"), F.col("a")).alias("pos"))
     assert (row.first()["neg"], row.first()["pos"]) == (-1, 0)
+
+
+def test_parse_rejects_trailing_text(spark):
+    rows = [('{"a": 1} x',), ('{"a": 1}\t',), ('[1] x',), ('[1] ',), ('{"a": 1} {"b": 2}',), ('12',)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(J.parse(F.col("t")).isNotNull()).collect()]
+    assert got == [False, True, False, True, True, True]
