@@ -14,7 +14,7 @@ Streaming jobs (run until stopped, or until the input is drained with
 Batch jobs::
 
     preview          --table DIR                     schema and 20 earliest events
-    report NAME      --lake DIR --out DIR            any report, written as a table
+    report NAME      --lake DIR --out DIR            any report, written as a new table
     backfill         --bronze DIR --target DIR --first-day D --last-day D
     compact          --bronze DIR --target DIR
     dedup            --bronze DIR --target DIR
@@ -122,7 +122,7 @@ def main(argv: list[str] | None = None) -> None:
         reports = _reports()
         if args.name not in reports:
             sys.exit(f"unknown report {args.name}; known: {', '.join(sorted(reports))}")
-        sink.overwrite(reports[args.name](spark, args.lake), args.out, fmt)
+        sink.create(reports[args.name](spark, args.lake), args.out, fmt)
     elif args.command == "backfill":
         BT.backfill(spark, table_scan(spark, args.bronze, fmt), dt.date.fromisoformat(args.first_day),
                     dt.date.fromisoformat(args.last_day), args.target, fmt)

@@ -25,6 +25,14 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list
     writer.save(path)
 
 
+def create(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write a new table; fails when ``path`` already holds one."""
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     writer = df.write.format(fmt).mode("append")
     if partition_by:
