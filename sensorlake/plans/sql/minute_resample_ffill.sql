@@ -1,8 +1,8 @@
 WITH m AS (
-  SELECT sensor_id, date_trunc('minute', event_time) AS minute,
+  SELECT sensor_id, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute,
          avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS mean, count(*) AS readings
   FROM bronze_readings
-  GROUP BY sensor_id, date_trunc('minute', event_time)
+  GROUP BY sensor_id, time_bucket(INTERVAL 1 MINUTE, event_time)
 ), spans AS (
   SELECT sensor_id, min(minute) AS lo, max(minute) AS hi FROM m GROUP BY sensor_id
 ), grid AS (

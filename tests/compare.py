@@ -8,12 +8,14 @@ import math
 
 import duckdb
 
+# The SQL must not depend on the session time zone: run it away from UTC.
+TIME_ZONE = "Asia/Kolkata"
 TABLES = ["landing_lines", "topic_messages", "bronze_readings", "narrow_lines", "replay_starts"]
 
 
 def duckdb_rows(lake_dir: str, sql: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{TIME_ZONE}'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{lake_dir}/{name}.parquet')")
     cur = con.execute(sql)
@@ -69,24 +71,29 @@ def assert_same_rows_large(df, lake_dir: str, sql: str, workdir: str, label: str
     out = f"{workdir}/spark_result"
     df.write.mode("overwrite").parquet(out)
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{TIME_ZONE}'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{lake_dir}/{name}.parquet')")
     con.execute(f"CREATE TABLE expected AS {sql}")
     con.execute(f"CREATE TABLE actual AS SELECT * FROM read_parquet('{out}/*.parquet')")
-    types = dict(con.execute("SELECT column_name, data_type FROM information_schema.columns "
-                             "WHERE table_name = 'expected'").fetchall())
+    def column_types(table):
+        return dict(con.execute("SELECT column_name, data_type FROM information_schema.columns "
+                                f"WHERE table_name = '{table}'").fetchall())
+
     cols = [c for c, _ in con.execute("SELECT column_name, data_type FROM information_schema.columns "
                                       "WHERE table_name = 'expected' ORDER BY ordinal_position").fetchall()]
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (label, cols, df.columns)
 
     def proj(table):
+        types = column_types(table)
         parts = []
         for c in cols:
             t = types[c]
             if t in ("DOUBLE", "FLOAT"):
                 parts.append(f'CASE WHEN isnan("{c}") THEN NULL ELSE round("{c}", 6) END AS "{c}", '
                              f'isnan("{c}") AS "{c}_nan"')
+            elif t == "TIMESTAMP":
+                parts.append(f'timezone(\'UTC\', "{c}") AS "{c}"')
             elif t.startswith("TIMESTAMP"):
                 parts.append(f'CAST("{c}" AS TIMESTAMPTZ) AS "{c}"')
             else:
