@@ -91,3 +91,42 @@ def islands(df: DataFrame, keys: list[str], order_col: str, chunk: Column,
     including this one, so consecutive rows between two starts share a number."""
     flagged = df.withColumn("_start_n", F.col(starts_col).cast("long"))
     return with_running_total(flagged, keys, order_col, chunk, "_start_n", out_col).drop("_start_n")
+
+
+def with_runs(df: DataFrame, keys: list[str], order_col: str, chunk: Column, carry: list[str],
+              starts, out_col: str) -> DataFrame:
+    """Numbers runs in a single chunked pass (previous row and running count together).
+
+    ``starts(cur, prev)`` returns the condition that a row begins a new run, from two
+    dicts of columns keyed by ``order_col`` and the ``carry`` names: the row's own
+    values and the previous row's (all NULL for a key's first row).  ``out_col``
+    counts the run starts up to and including each row, so rows of one run share it.
+    Also adds ``prev_<order_col>`` and ``prev_<c>`` like :func:`with_previous`.
+    """
+    cols = list(df.columns)
+    names = [order_col, *carry]
+    packed = _pack(df, keys, chunk)
+    w = Window.partitionBy(KEY, CHUNK).orderBy(order_col)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lagged = packed.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in names])
+    cur = {c: F.col(c) for c in names}
+    inner_start = F.when(F.col(f"_lag_{order_col}").isNotNull(),
+                         starts(cur, {c: F.col(f"_lag_{c}") for c in names}).cast("long")).otherwise(F.lit(0))
+    local = lagged.withColumn("_inner", inner_start).withColumn("_cum", F.sum("_inner").over(upto))
+    row = F.struct(*[F.col(c) for c in names])
+    chunks = local.groupBy(KEY, CHUNK).agg(
+        F.min_by(row, F.col(order_col)).alias("_first"), F.max_by(row, F.col(order_col)).alias("_last"),
+        F.sum("_inner").alias("_inner_total"))
+    before = Window.partitionBy(KEY).orderBy(CHUNK)
+    carried = chunks.withColumn("_carry", F.lag("_last").over(before))
+    first_start = starts({c: F.col("_first")[c] for c in names},
+                         {c: F.col("_carry")[c] for c in names}).cast("long")
+    carried = carried.withColumn("_first_start", F.coalesce(first_start, F.lit(1)))
+    totals = carried.withColumn("_offset", F.coalesce(
+        F.sum(F.col("_inner_total") + F.col("_first_start")).over(
+            before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = local.join(totals.select(KEY, CHUNK, "_carry", "_first_start", "_offset"), [KEY, CHUNK], "left")
+    first = F.col(f"_lag_{order_col}").isNull()
+    prev = [F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in names]
+    number = F.col("_offset") + F.col("_first_start") + F.col("_cum")
+    return joined.select(*[F.col(c) for c in cols], *prev, number.alias(out_col))

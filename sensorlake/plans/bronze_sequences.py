@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import exact_seconds, seconds_between, time_chunk
-from sensorlake.operators.sequence import islands, with_last_known, with_previous
+from sensorlake.operators.sequence import with_last_known, with_previous, with_runs
 from sensorlake.plans.common import lake, valid
 from sensorlake.sources.tables import BRONZE_READINGS
 
@@ -32,11 +32,12 @@ def _chunk(col: str = "event_time", seconds: int = CHUNK_SECONDS):
 
 def sessions_report(bronze: DataFrame, gap_seconds: int = 600) -> DataFrame:
     times = bronze.groupBy("sensor_id", "event_time").agg(F.count("*").alias("_n"))
-    prev = with_previous(times, ["sensor_id"], "event_time", _chunk())
-    starts = prev.withColumn(
-        "_start", F.col("prev_event_time").isNull()
-        | (exact_seconds(F.col("event_time"), F.col("prev_event_time")) > gap_seconds))
-    numbered = islands(starts, ["sensor_id"], "event_time", _chunk(), "_start", "_session")
+
+    def starts(cur, prev):
+        gap = exact_seconds(cur["event_time"], prev["event_time"])
+        return prev["event_time"].isNull() | (gap > gap_seconds)
+
+    numbered = with_runs(times, ["sensor_id"], "event_time", _chunk(), [], starts, "_session")
     return numbered.groupBy("sensor_id", "_session").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.sum("_n").alias("readings")).drop("_session")
@@ -83,11 +84,11 @@ def stuck_report(bronze: DataFrame, min_readings: int = 10) -> DataFrame:
     single = per_time.select(
         "sensor_id", "event_time",
         F.when((F.col("_n") == F.col("_nv")) & (F.col("_lo") == F.col("_hi")), F.col("_lo")).alias("_single"))
-    prev = with_previous(single, ["sensor_id"], "event_time", _chunk(), carry=["_single"])
-    starts = prev.withColumn(
-        "_start", F.col("_single").isNull() | F.col("prev__single").isNull()
-        | (F.col("_single") != F.col("prev__single")))
-    runs = islands(starts, ["sensor_id"], "event_time", _chunk(), "_start", "_run")
+
+    def starts(cur, prev):
+        return cur["_single"].isNull() | prev["_single"].isNull() | (cur["_single"] != prev["_single"])
+
+    runs = with_runs(single, ["sensor_id"], "event_time", _chunk(), ["_single"], starts, "_run")
     return (runs.where(F.col("_single").isNotNull())
             .groupBy("sensor_id", "_run").agg(
                 F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"),

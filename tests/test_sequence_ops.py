@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators.ranking import exact_median, top_k
-from sensorlake.operators.sequence import islands, with_last_known, with_previous, with_running_total
+from sensorlake.operators.sequence import islands, with_last_known, with_previous, with_running_total, with_runs
 
 
 def _rows(seed, n=400):
@@ -78,3 +78,26 @@ def test_exact_median(spark, width):
         n = len(vals)
         med = vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2
         assert got[g][0] == n and got[g][1] == pytest.approx(med)
+
+
+@pytest.mark.parametrize("chunk_width", [1, 13, 100000])
+def test_single_pass_runs_match_plain_scan(spark, chunk_width):
+    rows = _rows(chunk_width + 11)
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+
+    def starts(cur, prev):
+        return prev["o"].isNull() | (cur["o"] - prev["o"] > 40) | ~cur["v"].eqNullSafe(prev["v"])
+
+    got = {(r["k"], r["o"]): (r["run"], r["prev_o"], r["prev_v"]) for r in
+           with_runs(df, ["k"], "o", F.floor(F.col("o") / chunk_width), ["v"], starts, "run").collect()}
+    by_key = {}
+    for k, o, v in rows:
+        by_key.setdefault(k, []).append((o, v))
+    for k, seq in by_key.items():
+        seq.sort()
+        run = 0
+        for i, (o, v) in enumerate(seq):
+            p_o, p_v = seq[i - 1] if i else (None, None)
+            if p_o is None or o - p_o > 40 or v != p_v:
+                run += 1
+            assert got[(k, o)] == (run, p_o, p_v), (k, o)
