@@ -30,23 +30,33 @@ def _pack(df: DataFrame, keys: list[str], chunk: Column) -> DataFrame:
 
 
 def with_previous(df: DataFrame, keys: list[str], order_col: str, chunk: Column,
-                  carry: list[str] = ()) -> DataFrame:
+                  carry: list[str] = (), last_known: list[str] = ()) -> DataFrame:
     """Adds ``prev_<order_col>`` and ``prev_<c>`` for each ``c`` in ``carry``: the
     values of the previous row in ``order_col`` order within ``keys`` (NULL for the
-    first row of a key)."""
+    first row of a key); and ``prev_known_<c>`` for each ``c`` in ``last_known``: the
+    latest non-NULL value of ``c`` strictly before the row."""
     cols = list(df.columns)
     packed = _pack(df, keys, chunk)
     local_w = Window.partitionBy(KEY, CHUNK).orderBy(order_col)
+    before_row = local_w.rowsBetween(Window.unboundedPreceding, -1)
     local = packed.select(
         "*", F.lag(order_col).over(local_w).alias("_lag_order"),
-        *[F.lag(c).over(local_w).alias(f"_lag_{c}") for c in carry])
+        *[F.lag(c).over(local_w).alias(f"_lag_{c}") for c in carry],
+        *[F.last(c, ignorenulls=True).over(before_row).alias(f"_lk_{c}") for c in last_known])
     last = local.groupBy(KEY, CHUNK).agg(
-        F.max_by(F.struct(*[F.col(c) for c in [order_col, *carry]]), F.col(order_col)).alias("_last"))
-    carry_in = last.select(KEY, CHUNK, F.lag("_last").over(Window.partitionBy(KEY).orderBy(CHUNK)).alias("_carry"))
+        F.max_by(F.struct(*[F.col(c) for c in [order_col, *carry]]), F.col(order_col)).alias("_last"),
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_chunk_lk_{c}")
+          for c in last_known])
+    chunks = Window.partitionBy(KEY).orderBy(CHUNK)
+    earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = last.select(
+        KEY, CHUNK, F.lag("_last").over(chunks).alias("_carry"),
+        *[F.last(f"_chunk_lk_{c}", ignorenulls=True).over(earlier).alias(f"_carry_lk_{c}") for c in last_known])
     joined = local.join(carry_in, [KEY, CHUNK], "left")
     first = F.col("_lag_order").isNull()
     out = [F.when(first, F.col("_carry")[order_col]).otherwise(F.col("_lag_order")).alias(f"prev_{order_col}")]
     out += [F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry]
+    out += [F.coalesce(F.col(f"_lk_{c}"), F.col(f"_carry_lk_{c}")).alias(f"prev_known_{c}") for c in last_known]
     return joined.select(*[F.col(c) for c in cols], *out)
 
 

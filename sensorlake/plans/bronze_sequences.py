@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import exact_seconds, seconds_between, time_chunk
-from sensorlake.operators.sequence import with_last_known, with_previous, with_runs
+from sensorlake.operators.sequence import with_previous, with_runs
 from sensorlake.plans.common import lake, valid
 from sensorlake.sources.tables import BRONZE_READINGS
 
@@ -139,8 +139,8 @@ def moving_average_temperature(spark: SparkSession, root: str) -> DataFrame:
 def minute_grid_report(bronze: DataFrame) -> DataFrame:
     """One row per sensor and minute from its first to its last reading minute.
 
-    The scans run on the minutes that have readings only: their forward-filled value
-    (last known mean) and the previous such minute.  Each of those rows then emits
+    One scan runs on the minutes that have readings only: the previous such minute
+    and the last known mean before each.  Each of those rows then emits
     itself plus the empty minutes between the previous reading minute and itself,
     filled with the value known before the gap.  The full grid is produced by an
     explode at the end, without being shuffled.
@@ -149,8 +149,9 @@ def minute_grid_report(bronze: DataFrame) -> DataFrame:
     per_minute = bronze.groupBy("sensor_id", minute.alias("minute")).agg(
         F.avg(valid("temperature")).alias("_mean"), F.count("*").alias("readings"))
     chunk = time_chunk(F.col("minute"), CHUNK_SECONDS)
-    known = with_last_known(per_minute, ["sensor_id"], "minute", chunk, "_mean", "_known")
-    linked = with_previous(known, ["sensor_id"], "minute", chunk, carry=["_known"])
+    linked = with_previous(per_minute, ["sensor_id"], "minute", chunk, last_known=["_mean"])
+    linked = (linked.withColumn("prev__known", F.col("prev_known__mean"))
+              .withColumn("_known", F.coalesce(F.col("_mean"), F.col("prev_known__mean"))))
     one_minute = F.expr("INTERVAL 1 MINUTE")
     gap = F.when(F.col("prev_minute") < F.col("minute") - one_minute,
                  F.sequence(F.col("prev_minute") + one_minute, F.col("minute") - one_minute, one_minute))

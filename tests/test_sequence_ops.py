@@ -29,8 +29,8 @@ def test_previous_and_totals(spark, chunk_width):
     rows = _rows(chunk_width)
     df = spark.createDataFrame(rows, "k string, o int, v int")
     chunk = F.floor(F.col("o") / chunk_width)
-    prev = {(r["k"], r["o"]): (r["prev_o"], r["prev_v"]) for r in
-            with_previous(df, ["k"], "o", chunk, carry=["v"]).collect()}
+    prev = {(r["k"], r["o"]): (r["prev_o"], r["prev_v"], r["prev_known_v"]) for r in
+            with_previous(df, ["k"], "o", chunk, carry=["v"], last_known=["v"]).collect()}
     totals = {(r["k"], r["o"]): r["cum"] for r in
               with_running_total(df.fillna(0, ["v"]), ["k"], "o", chunk, "v", "cum").collect()}
     filled = {(r["k"], r["o"]): r["f"] for r in with_last_known(df, ["k"], "o", chunk, "v", "f").collect()}
@@ -41,7 +41,7 @@ def test_previous_and_totals(spark, chunk_width):
         seq.sort()
         running, last = 0, None
         for i, (o, v) in enumerate(seq):
-            expected_prev = (seq[i - 1][0], seq[i - 1][1]) if i else (None, None)
+            expected_prev = (seq[i - 1][0], seq[i - 1][1], last) if i else (None, None, None)
             assert prev[(k, o)] == expected_prev
             running += v or 0
             assert totals[(k, o)] == running
