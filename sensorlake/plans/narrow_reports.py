@@ -144,3 +144,17 @@ def location_spread_report(kept: DataFrame) -> DataFrame:
 def device_location_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per narrow device: readings, distinct locations and types, time span."""
     return location_spread_report(_kept(spark, root))
+
+
+def device_coverage_report(kept: DataFrame, slot_minutes: int = 5) -> DataFrame:
+    slot = F.floor(F.unix_seconds("event_time") / F.lit(slot_minutes * 60))
+    per_day = 24 * 60 // slot_minutes
+    slots = kept.select("device_id", "type", "day", slot.alias("_slot")).distinct()
+    return (slots.groupBy("device_id", "type", "day").agg(F.count("*").alias("slots"))
+            .select("device_id", "type", "day", "slots", (F.col("slots") / F.lit(float(per_day))).alias("coverage")))
+
+
+def device_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per narrow device, measurement type and day: five-minute slots (of 288) with
+    at least one kept reading, and that share of the day."""
+    return device_coverage_report(_kept(spark, root))

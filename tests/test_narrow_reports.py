@@ -128,5 +128,16 @@ def test_device_spread(spark, narrow):
     assert same_multiset(as_tuples(N.device_location_spread(spark, root)), expected)
 
 
+def test_device_day_coverage(spark, narrow):
+    root, _, kept = narrow
+    slots = collections.defaultdict(set)
+    for k in kept:
+        t = k["event_time"]
+        stamp = int((t - dt.datetime(1970, 1, 1)).total_seconds()) // 300
+        slots[(k["device_id"], k["type"], t.date())].add(stamp)
+    expected = [(*key, len(v), len(v) / 288) for key, v in slots.items()]
+    assert same_multiset(as_tuples(N.device_day_coverage(spark, root)), expected)
+
+
 def test_zoned_time_rule():
     assert brute.parse_zoned_time("2025-03-01T10:00:00+01:00") == dt.datetime(2025, 3, 1, 9, 0)
