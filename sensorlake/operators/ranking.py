@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.sequence import with_running_total
+from sensorlake.operators.sequence import CHUNK_ROWS, with_running_total
 
 
 def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int,
@@ -31,18 +31,17 @@ def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int,
     return ranked.drop("_salt", "_r1")
 
 
-def exact_median(df: DataFrame, groups: list[str], value_col: str, chunk_width: float = 1.0) -> DataFrame:
+def exact_median(df: DataFrame, groups: list[str], value_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Exact median of ``value_col`` per group: the middle value, or the mean of the
     two middle values for an even count; NULL values are ignored.
 
     Values are first counted per (group, value), then ranked by a chunked running
-    total over value ranges of width ``chunk_width``, so a group is never sorted in
-    one task.  Returns ``groups``, ``values`` (the count) and ``median``.
+    total (a group with more than ``chunk_rows`` distinct values is cut into value
+    ranges), so a group is never sorted in one task.  Returns ``groups``, ``values`` (the count) and ``median``.
     """
     counted = (df.where(F.col(value_col).isNotNull())
                .groupBy(*groups, F.col(value_col).alias("_v")).agg(F.count("*").alias("_c")))
-    chunk = F.floor(F.col("_v") / F.lit(chunk_width)).cast("long")
-    ranked = with_running_total(counted, groups, "_v", chunk, "_c", "_cum")
+    ranked = with_running_total(counted, groups, "_v", None, "_c", "_cum", chunk_rows)
     totals = counted.groupBy(*groups).agg(F.sum("_c").alias("values"))
     joined = ranked.join(totals, groups)
     k1 = F.floor((F.col("values") + 1) / 2)

@@ -1,111 +1,187 @@
-"""Ordered scans over one key's sequence, split into time chunks.
+"""Ordered scans over one key's sequence, split into chunks where a key is heavy.
 
 A plain window ``partitionBy(sensor_id).orderBy(event_time)`` sends all rows of a
 sensor to one task; one busy sensor can hold a large share of all readings.  These
-helpers run the scan as a parallel prefix computation instead:
-
-1. the window runs per (key, chunk), where the chunk is a slice of the order
-   column (an hour of event time, a range of values), so a hot key spreads over
-   many tasks;
-2. one summary row per (key, chunk) carries what a chunk hands to the next (its
-   last row, its total); a window over these small summaries, per key, gives each
-   chunk its carry-in;
-3. the carry-in is joined back on (key, chunk) and combined with the local result.
-
-Keys are packed into one struct column, so NULL key values form their own group
-and the join stays an equi-join.  Rows must be unique per (keys, order column).
+helpers run the scan as a parallel prefix computation for such keys:
+
+1. per-key row counts (one partial aggregation) find the heavy keys, those with
+   more than ``CHUNK_ROWS`` rows; there are at most (total rows / ``CHUNK_ROWS``);
+2. rows of light keys take a plain per-key window, a single pass;
+3. rows of heavy keys are cut into ranges of the order column holding about
+   ``CHUNK_ROWS`` rows each; the window runs per (key, range), and one summary
+   row per range carries what it hands to the next (its last row, its total).  A
+   window over these small summaries gives each range its carry-in, which is
+   joined back and combined with the local result.
+
+Passing an explicit ``chunk`` column sends every key through step 3 with that
+slicing.  Keys are packed into one struct column, so NULL key values form their own
+group and joins stay equi-joins.  Rows must be unique per (keys, order column).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "_seq_key"
 CHUNK = "_seq_chunk"
+# Rows per chunk of a heavy key.  A key is sliced only when it has more rows.
+CHUNK_ROWS = 1_000_000
+
+
+def _as_number(c: Column, data_type) -> Column:
+    name = data_type.simpleString()
+    if name.startswith("timestamp"):
+        return F.unix_micros(c).cast("double")
+    if name == "date":
+        return F.unix_date(c).cast("double")
+    return c.cast("double")
+
+
+def heavy_keys(df: DataFrame, keys: list[str], order_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Keys with more than ``chunk_rows`` rows: packed key, start of the order range
+    and the width of a slice holding about ``chunk_rows`` rows."""
+    x = _as_number(F.col(order_col), df.schema[order_col].dataType)
+    stats = df.groupBy(*keys).agg(F.count("*").alias("_n"), F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    return stats.where(F.col("_n") > chunk_rows).select(
+        F.struct(*[F.col(k) for k in keys]).alias(KEY), "_lo",
+        ((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / chunk_rows)).alias("_width"))
+
+
+def _split(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None,
+           chunk_rows: int) -> tuple[DataFrame | None, DataFrame]:
+    """(rows for a plain per-key scan or None, rows for the chunked scan)."""
+    packed = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+    if chunk is not None:
+        return None, packed.withColumn(CHUNK, chunk)
+    # No broadcast hint: adaptive execution broadcasts the heavy-key table once it
+    # has measured it small, and otherwise joins by key, splitting skewed partitions.
+    joined = packed.join(heavy_keys(df, keys, order_col, chunk_rows), KEY, "left")
+    x = _as_number(F.col(order_col), df.schema[order_col].dataType)
+    light = joined.where(F.col("_width").isNull()).withColumn(CHUNK, F.lit(0).cast("long"))
+    sliced = F.when(F.col("_width") > 0, F.floor((x - F.col("_lo")) / F.col("_width"))).otherwise(F.lit(0))
+    heavy = joined.where(F.col("_width").isNotNull()).withColumn(CHUNK, sliced.cast("long"))
+    return light.drop("_lo", "_width"), heavy.drop("_lo", "_width")
 
 
-def _pack(df: DataFrame, keys: list[str], chunk: Column) -> DataFrame:
-    return df.withColumn(KEY, F.struct(*[F.col(k) for k in keys])).withColumn(CHUNK, chunk)
+def _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked) -> DataFrame:
+    light, heavy = _split(df, keys, order_col, chunk, chunk_rows)
+    parts = [chunked(local(heavy))]
+    if light is not None:
+        parts.insert(0, plain(local(light)))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def with_previous(df: DataFrame, keys: list[str], order_col: str, chunk: Column,
-                  carry: list[str] = (), last_known: list[str] = ()) -> DataFrame:
+def _window(order_col: str):
+    return Window.partitionBy(KEY, CHUNK).orderBy(order_col)
+
+
+def _chunks():
+    return Window.partitionBy(KEY).orderBy(CHUNK)
+
+
+def with_previous(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None = None,
+                  carry: list[str] = (), last_known: list[str] = (), chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``prev_<order_col>`` and ``prev_<c>`` for each ``c`` in ``carry``: the
     values of the previous row in ``order_col`` order within ``keys`` (NULL for the
     first row of a key); and ``prev_known_<c>`` for each ``c`` in ``last_known``: the
     latest non-NULL value of ``c`` strictly before the row."""
     cols = list(df.columns)
-    packed = _pack(df, keys, chunk)
-    local_w = Window.partitionBy(KEY, CHUNK).orderBy(order_col)
-    before_row = local_w.rowsBetween(Window.unboundedPreceding, -1)
-    local = packed.select(
-        "*", F.lag(order_col).over(local_w).alias("_lag_order"),
-        *[F.lag(c).over(local_w).alias(f"_lag_{c}") for c in carry],
-        *[F.last(c, ignorenulls=True).over(before_row).alias(f"_lk_{c}") for c in last_known])
-    last = local.groupBy(KEY, CHUNK).agg(
-        F.max_by(F.struct(*[F.col(c) for c in [order_col, *carry]]), F.col(order_col)).alias("_last"),
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_chunk_lk_{c}")
-          for c in last_known])
-    chunks = Window.partitionBy(KEY).orderBy(CHUNK)
-    earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = last.select(
-        KEY, CHUNK, F.lag("_last").over(chunks).alias("_carry"),
-        *[F.last(f"_chunk_lk_{c}", ignorenulls=True).over(earlier).alias(f"_carry_lk_{c}") for c in last_known])
-    joined = local.join(carry_in, [KEY, CHUNK], "left")
-    first = F.col("_lag_order").isNull()
-    out = [F.when(first, F.col("_carry")[order_col]).otherwise(F.col("_lag_order")).alias(f"prev_{order_col}")]
-    out += [F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry]
-    out += [F.coalesce(F.col(f"_lk_{c}"), F.col(f"_carry_lk_{c}")).alias(f"prev_known_{c}") for c in last_known]
-    return joined.select(*[F.col(c) for c in cols], *out)
-
-
-def with_running_total(df: DataFrame, keys: list[str], order_col: str, chunk: Column,
-                       value_col: str, out_col: str) -> DataFrame:
+
+    def local(rows):
+        w = _window(order_col)
+        before_row = w.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.select(
+            "*", F.lag(order_col).over(w).alias("_lag_order"),
+            *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
+            *[F.last(c, ignorenulls=True).over(before_row).alias(f"_lk_{c}") for c in last_known])
+
+    def plain(rows):
+        return rows.select(*[F.col(c) for c in cols], F.col("_lag_order").alias(f"prev_{order_col}"),
+                           *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in carry],
+                           *[F.col(f"_lk_{c}").alias(f"prev_known_{c}") for c in last_known])
+
+    def chunked(rows):
+        last = rows.groupBy(KEY, CHUNK).agg(
+            F.max_by(F.struct(*[F.col(c) for c in [order_col, *carry]]), F.col(order_col)).alias("_last"),
+            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_chunk_lk_{c}")
+              for c in last_known])
+        earlier = _chunks().rowsBetween(Window.unboundedPreceding, -1)
+        carry_in = last.select(
+            KEY, CHUNK, F.lag("_last").over(_chunks()).alias("_carry"),
+            *[F.last(f"_chunk_lk_{c}", ignorenulls=True).over(earlier).alias(f"_carry_lk_{c}")
+              for c in last_known])
+        joined = rows.join(carry_in, [KEY, CHUNK], "left")
+        first = F.col("_lag_order").isNull()
+        out = [F.when(first, F.col("_carry")[order_col]).otherwise(F.col("_lag_order")).alias(f"prev_{order_col}")]
+        out += [F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry]
+        out += [F.coalesce(F.col(f"_lk_{c}"), F.col(f"_carry_lk_{c}")).alias(f"prev_known_{c}")
+                for c in last_known]
+        return joined.select(*[F.col(c) for c in cols], *out)
+
+    return _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked)
+
+
+def with_running_total(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None,
+                       value_col: str, out_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows of the key up to and
     including this one, in ``order_col`` order."""
     cols = list(df.columns)
-    packed = _pack(df, keys, chunk)
-    local_w = (Window.partitionBy(KEY, CHUNK).orderBy(order_col)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = packed.withColumn("_local", F.sum(value_col).over(local_w))
-    totals = local.groupBy(KEY, CHUNK).agg(F.sum(value_col).alias("_chunk_total"))
-    before_w = (Window.partitionBy(KEY).orderBy(CHUNK)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(KEY, CHUNK, F.coalesce(F.sum("_chunk_total").over(before_w), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, [KEY, CHUNK], "left")
-    return joined.select(*[F.col(c) for c in cols], (F.col("_local") + F.col("_offset")).alias(out_col))
-
-
-def with_last_known(df: DataFrame, keys: list[str], order_col: str, chunk: Column,
-                    value_col: str, out_col: str) -> DataFrame:
+
+    def local(rows):
+        upto = _window(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("_local", F.sum(value_col).over(upto))
+
+    def plain(rows):
+        return rows.select(*[F.col(c) for c in cols], F.col("_local").alias(out_col))
+
+    def chunked(rows):
+        totals = rows.groupBy(KEY, CHUNK).agg(F.sum(value_col).alias("_chunk_total"))
+        earlier = _chunks().rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(KEY, CHUNK, F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).alias("_offset"))
+        joined = rows.join(offsets, [KEY, CHUNK], "left")
+        return joined.select(*[F.col(c) for c in cols], (F.col("_local") + F.col("_offset")).alias(out_col))
+
+    return _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked)
+
+
+def with_last_known(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None,
+                    value_col: str, out_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``out_col``: the latest non-NULL ``value_col`` at or before this row
     within the key (forward fill); NULL before the first known value."""
     cols = list(df.columns)
-    packed = _pack(df, keys, chunk)
-    local_w = (Window.partitionBy(KEY, CHUNK).orderBy(order_col)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = packed.withColumn("_local", F.last(value_col, ignorenulls=True).over(local_w))
-    lasts = local.groupBy(KEY, CHUNK).agg(
-        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_chunk_last"))
-    before_w = (Window.partitionBy(KEY).orderBy(CHUNK)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    carry_in = lasts.select(KEY, CHUNK, F.last("_chunk_last", ignorenulls=True).over(before_w).alias("_carry"))
-    joined = local.join(carry_in, [KEY, CHUNK], "left")
-    return joined.select(*[F.col(c) for c in cols], F.coalesce(F.col("_local"), F.col("_carry")).alias(out_col))
-
-
-def islands(df: DataFrame, keys: list[str], order_col: str, chunk: Column,
-            starts_col: str, out_col: str) -> DataFrame:
+
+    def local(rows):
+        upto = _window(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("_local", F.last(value_col, ignorenulls=True).over(upto))
+
+    def plain(rows):
+        return rows.select(*[F.col(c) for c in cols], F.col("_local").alias(out_col))
+
+    def chunked(rows):
+        lasts = rows.groupBy(KEY, CHUNK).agg(
+            F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_chunk_last"))
+        earlier = _chunks().rowsBetween(Window.unboundedPreceding, -1)
+        carry_in = lasts.select(KEY, CHUNK, F.last("_chunk_last", ignorenulls=True).over(earlier).alias("_carry"))
+        joined = rows.join(carry_in, [KEY, CHUNK], "left")
+        return joined.select(*[F.col(c) for c in cols], F.coalesce(F.col("_local"), F.col("_carry")).alias(out_col))
+
+    return _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked)
+
+
+def islands(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None,
+            starts_col: str, out_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Numbers runs: ``out_col`` counts the rows with ``starts_col`` true up to and
     including this one, so consecutive rows between two starts share a number."""
     flagged = df.withColumn("_start_n", F.col(starts_col).cast("long"))
-    return with_running_total(flagged, keys, order_col, chunk, "_start_n", out_col).drop("_start_n")
+    return with_running_total(flagged, keys, order_col, chunk, "_start_n", out_col, chunk_rows).drop("_start_n")
 
 
-def with_runs(df: DataFrame, keys: list[str], order_col: str, chunk: Column, carry: list[str],
-              starts, out_col: str) -> DataFrame:
-    """Numbers runs in a single chunked pass (previous row and running count together).
+def with_runs(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None, carry: list[str],
+              starts, out_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Numbers runs in a single scan (previous row and running count together).
 
     ``starts(cur, prev)`` returns the condition that a row begins a new run, from two
     dicts of columns keyed by ``order_col`` and the ``carry`` names: the row's own
@@ -115,28 +191,37 @@ def with_runs(df: DataFrame, keys: list[str], order_col: str, chunk: Column, car
     """
     cols = list(df.columns)
     names = [order_col, *carry]
-    packed = _pack(df, keys, chunk)
-    w = Window.partitionBy(KEY, CHUNK).orderBy(order_col)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lagged = packed.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in names])
-    cur = {c: F.col(c) for c in names}
-    inner_start = F.when(F.col(f"_lag_{order_col}").isNotNull(),
-                         starts(cur, {c: F.col(f"_lag_{c}") for c in names}).cast("long")).otherwise(F.lit(0))
-    local = lagged.withColumn("_inner", inner_start).withColumn("_cum", F.sum("_inner").over(upto))
-    row = F.struct(*[F.col(c) for c in names])
-    chunks = local.groupBy(KEY, CHUNK).agg(
-        F.min_by(row, F.col(order_col)).alias("_first"), F.max_by(row, F.col(order_col)).alias("_last"),
-        F.sum("_inner").alias("_inner_total"))
-    before = Window.partitionBy(KEY).orderBy(CHUNK)
-    carried = chunks.withColumn("_carry", F.lag("_last").over(before))
-    first_start = starts({c: F.col("_first")[c] for c in names},
-                         {c: F.col("_carry")[c] for c in names}).cast("long")
-    carried = carried.withColumn("_first_start", F.coalesce(first_start, F.lit(1)))
-    totals = carried.withColumn("_offset", F.coalesce(
-        F.sum(F.col("_inner_total") + F.col("_first_start")).over(
-            before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = local.join(totals.select(KEY, CHUNK, "_carry", "_first_start", "_offset"), [KEY, CHUNK], "left")
-    first = F.col(f"_lag_{order_col}").isNull()
-    prev = [F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in names]
-    number = F.col("_offset") + F.col("_first_start") + F.col("_cum")
-    return joined.select(*[F.col(c) for c in cols], *prev, number.alias(out_col))
+
+    def local(rows):
+        w = _window(order_col)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        lagged = rows.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in names])
+        cur = {c: F.col(c) for c in names}
+        inner = F.when(F.col(f"_lag_{order_col}").isNotNull(),
+                       starts(cur, {c: F.col(f"_lag_{c}") for c in names}).cast("long")).otherwise(F.lit(0))
+        return lagged.withColumn("_inner", inner).withColumn("_cum", F.sum("_inner").over(upto))
+
+    def plain(rows):
+        # A key's first row always starts its first run.
+        return rows.select(*[F.col(c) for c in cols], *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in names],
+                           (F.col("_cum") + 1).alias(out_col))
+
+    def chunked(rows):
+        row = F.struct(*[F.col(c) for c in names])
+        summary = rows.groupBy(KEY, CHUNK).agg(
+            F.min_by(row, F.col(order_col)).alias("_first"), F.max_by(row, F.col(order_col)).alias("_last"),
+            F.sum("_inner").alias("_inner_total"))
+        carried = summary.withColumn("_carry", F.lag("_last").over(_chunks()))
+        first_start = starts({c: F.col("_first")[c] for c in names},
+                             {c: F.col("_carry")[c] for c in names}).cast("long")
+        carried = carried.withColumn("_first_start", F.coalesce(first_start, F.lit(1)))
+        totals = carried.withColumn("_offset", F.coalesce(
+            F.sum(F.col("_inner_total") + F.col("_first_start")).over(
+                _chunks().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        joined = rows.join(totals.select(KEY, CHUNK, "_carry", "_first_start", "_offset"), [KEY, CHUNK], "left")
+        first = F.col(f"_lag_{order_col}").isNull()
+        prev = [F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in names]
+        number = F.col("_offset") + F.col("_first_start") + F.col("_cum")
+        return joined.select(*[F.col(c) for c in cols], *prev, number.alias(out_col))
+
+    return _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked)

@@ -2,10 +2,10 @@
 moving averages and a regular one-minute grid.
 
 Every report walks each sensor's readings in event-time order.  The walk is done
-with the chunked scans of :mod:`sensorlake.operators.sequence`: windows run per
-(sensor, hour of event time) and hand their boundary values to the next hour
-through small per-hour summaries, so a sensor with a large share of all readings is
-processed by many tasks, not one.
+with the chunked scans of :mod:`sensorlake.operators.sequence`: a sensor with more
+readings than one task should hold is cut into time slices whose windows run in
+parallel and hand their boundary values on through small per-slice summaries, so a
+sensor with a large share of all readings is processed by many tasks, not one.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.time import exact_seconds, seconds_between, time_chunk
+from sensorlake.functions.time import exact_seconds, seconds_between
 from sensorlake.operators.sequence import with_previous, with_runs
 from sensorlake.plans.common import lake, valid
 from sensorlake.sources.tables import BRONZE_READINGS
 
-# Length of the time slices a sensor's sequence is split into, in seconds.
+# Length of the time slices of the moving average's windows, in seconds.
 CHUNK_SECONDS = 3600
 
 
@@ -26,10 +26,6 @@ def _bronze(spark: SparkSession, root: str) -> DataFrame:
     return lake(spark, root, BRONZE_READINGS)
 
 
-def _chunk(col: str = "event_time", seconds: int = CHUNK_SECONDS):
-    return time_chunk(F.col(col), seconds)
-
-
 def sessions_report(bronze: DataFrame, gap_seconds: int = 600) -> DataFrame:
     times = bronze.groupBy("sensor_id", "event_time").agg(F.count("*").alias("_n"))
 
@@ -37,7 +33,7 @@ def sessions_report(bronze: DataFrame, gap_seconds: int = 600) -> DataFrame:
         gap = exact_seconds(cur["event_time"], prev["event_time"])
         return prev["event_time"].isNull() | (gap > gap_seconds)
 
-    numbered = with_runs(times, ["sensor_id"], "event_time", _chunk(), [], starts, "_session")
+    numbered = with_runs(times, ["sensor_id"], "event_time", None, [], starts, "_session")
     return numbered.groupBy("sensor_id", "_session").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.sum("_n").alias("readings")).drop("_session")
@@ -50,7 +46,7 @@ def sensor_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def gaps_report(bronze: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     times = bronze.select("sensor_id", "event_time").distinct()
-    prev = with_previous(times, ["sensor_id"], "event_time", _chunk())
+    prev = with_previous(times, ["sensor_id"], "event_time", None)
     gap = exact_seconds(F.col("event_time"), F.col("prev_event_time"))
     return (prev.where(gap > gap_seconds)
             .select("sensor_id", F.col("prev_event_time").alias("gap_start"),
@@ -65,7 +61,7 @@ def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def deltas_report(bronze: DataFrame) -> DataFrame:
     per_time = bronze.groupBy("sensor_id", "event_time").agg(F.avg(valid("temperature")).alias("temperature"))
-    prev = with_previous(per_time, ["sensor_id"], "event_time", _chunk(), carry=["temperature"])
+    prev = with_previous(per_time, ["sensor_id"], "event_time", None, carry=["temperature"])
     return prev.select(
         "sensor_id", "event_time", "temperature", "prev_event_time",
         (F.col("temperature") - F.col("prev_temperature")).alias("delta_temperature"),
@@ -88,7 +84,7 @@ def stuck_report(bronze: DataFrame, min_readings: int = 10) -> DataFrame:
     def starts(cur, prev):
         return cur["_single"].isNull() | prev["_single"].isNull() | (cur["_single"] != prev["_single"])
 
-    runs = with_runs(single, ["sensor_id"], "event_time", _chunk(), ["_single"], starts, "_run")
+    runs = with_runs(single, ["sensor_id"], "event_time", None, ["_single"], starts, "_run")
     return (runs.where(F.col("_single").isNotNull())
             .groupBy("sensor_id", "_run").agg(
                 F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"),
@@ -148,8 +144,7 @@ def minute_grid_report(bronze: DataFrame) -> DataFrame:
     minute = F.date_trunc("minute", "event_time")
     per_minute = bronze.groupBy("sensor_id", minute.alias("minute")).agg(
         F.avg(valid("temperature")).alias("_mean"), F.count("*").alias("readings"))
-    chunk = time_chunk(F.col("minute"), CHUNK_SECONDS)
-    linked = with_previous(per_minute, ["sensor_id"], "minute", chunk, last_known=["_mean"])
+    linked = with_previous(per_minute, ["sensor_id"], "minute", None, last_known=["_mean"])
     linked = (linked.withColumn("prev__known", F.col("prev_known__mean"))
               .withColumn("_known", F.coalesce(F.col("_mean"), F.col("prev_known__mean"))))
     one_minute = F.expr("INTERVAL 1 MINUTE")

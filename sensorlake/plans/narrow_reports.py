@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.time import time_chunk
 from sensorlake.operators import records as R
 from sensorlake.operators.sequence import islands
 from sensorlake.plans.common import lake
@@ -119,8 +118,7 @@ def co2_episodes_report(kept: DataFrame, threshold: float = CO2_ALERT_PPM) -> Da
     co2 = kept.where((F.col("type") == "co2") & (F.col("unit") == "ppm") & F.col("value").isNotNull())
     levels = co2.groupBy("building", "floor", "event_time").agg(F.max("value").alias("level"))
     flagged = levels.withColumn("_break", F.col("level") <= threshold)
-    numbered = islands(flagged, ["building", "floor"], "event_time", time_chunk(F.col("event_time"), 86_400),
-                       "_break", "_episode")
+    numbered = islands(flagged, ["building", "floor"], "event_time", None, "_break", "_episode")
     return (numbered.where(~F.col("_break"))
             .groupBy("building", "floor", "_episode").agg(
                 F.min("event_time").alias("episode_start"), F.max("event_time").alias("episode_end"),

@@ -21,8 +21,6 @@ from sensorlake.session import fresh_dir
 from sensorlake.sinks import fs
 from sensorlake.sources.tables import LANDING_LINES, REPLAY_STARTS, TOPIC_MESSAGES
 
-# Offsets are walked in blocks of this many positions when a partition is scanned.
-OFFSET_CHUNK = 100_000
 # Replay start meaning "from the earliest record held".
 EARLIEST = -2
 
@@ -78,8 +76,7 @@ def partition_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def offset_gaps_report(envelope: DataFrame) -> DataFrame:
     held = envelope.select("topic", "partition", "offset").distinct()
-    chunk = F.floor(F.col("offset") / F.lit(OFFSET_CHUNK)).cast("long")
-    prev = with_previous(held, ["topic", "partition"], "offset", chunk)
+    prev = with_previous(held, ["topic", "partition"], "offset")
     return (prev.where(F.col("offset") > F.col("prev_offset") + 1)
             .select("topic", "partition", (F.col("prev_offset") + 1).alias("gap_start"),
                     (F.col("offset") - 1).alias("gap_end"),

@@ -67,12 +67,12 @@ def test_top_k_matches_full_ranking(spark):
         assert [(r["g"], r["v"], r["s"]) for r in mine] == expected
 
 
-@pytest.mark.parametrize("width", [0.5, 10.0])
-def test_exact_median(spark, width):
+@pytest.mark.parametrize("chunk_rows", [3, 1000])
+def test_exact_median(spark, chunk_rows):
     rnd = random.Random(5)
     rows = [(rnd.choice(["a", "b", "c"]), rnd.choice([None, round(rnd.uniform(-5, 5), 1)])) for _ in range(501)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["values"], r["median"]) for r in exact_median(df, ["g"], "v", width).collect()}
+    got = {r["g"]: (r["values"], r["median"]) for r in exact_median(df, ["g"], "v", chunk_rows).collect()}
     for g in "abc":
         vals = sorted(v for k, v in rows if k == g and v is not None)
         n = len(vals)
@@ -101,3 +101,21 @@ def test_single_pass_runs_match_plain_scan(spark, chunk_width):
             if p_o is None or o - p_o > 40 or v != p_v:
                 run += 1
             assert got[(k, o)] == (run, p_o, p_v), (k, o)
+
+
+@pytest.mark.parametrize("chunk_rows", [5, 50, 10_000])
+def test_adaptive_chunks_slice_only_heavy_keys(spark, chunk_rows):
+    rows = _rows(chunk_rows)
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+    got = {(r["k"], r["o"]): (r["prev_o"], r["cum"]) for r in with_running_total(
+        with_previous(df, ["k"], "o", None, chunk_rows=chunk_rows).fillna(0, ["v"]), ["k"], "o", None, "v", "cum",
+        chunk_rows).collect()}
+    by_key = {}
+    for k, o, v in rows:
+        by_key.setdefault(k, []).append((o, v or 0))
+    for k, seq in by_key.items():
+        seq.sort()
+        running = 0
+        for i, (o, v) in enumerate(seq):
+            running += v
+            assert got[(k, o)] == (seq[i - 1][0] if i else None, running)
