@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # types below.  A prefix test is much cheaper than a regular expression per value.
 NUMBER_KINDS = ["BIG", "INT", "SMA", "TIN", "DEC", "DOU", "FLO"]
 INTEGER_KINDS = ["BIG", "INT", "SMA", "TIN"]
+# Numbers with a fraction or exponent; their text is the double's (0.0 stays "0.0").
+FRACTION_KINDS = ["DEC", "DOU", "FLO"]
 OBJECT = "OBJ"
 ARRAY = "ARR"
 STRING = "STR"
@@ -75,6 +77,7 @@ def as_text(value: Column, k: Column | None = None) -> Column:
     k = kind(value) if k is None else k
     return (F.when(k == STRING, F.variant_get(value, "$", "string"))
             .when(k == NULL, F.lit(None).cast("string"))
+            .when(k.isin(FRACTION_KINDS), F.try_variant_get(value, "$", "double").cast("string"))
             .otherwise(F.to_json(value)))
 
 
