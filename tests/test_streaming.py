@@ -219,7 +219,7 @@ def test_window_watermark_emits_once_and_drops_late_rows(spark, workdir):
     finish(q, 300)
     got = sorted((r["window_start"].minute, r["rows"]) for r in spark.read.parquet(f"{workdir}/out").collect())
     # The 10:40 reading moves the watermark to 10:30, which closes the 10:00 and 10:05
-    # windows; Spark judges lateness by the previous batch's watermark, so the 10:03
+    # windows; Spark decides lateness by the previous batch's watermark, so the 10:03
     # reading, two batches later, is dropped.  The 10:40 window stays open.
     assert got == [(0, 2), (5, 1)]
 
