@@ -90,3 +90,11 @@ def test_parse_rejects_trailing_text(spark):
     rows = [('{"a": 1} x',), ('{"a": 1}\t',), ('[1] x',), ('[1] ',), ('{"a": 1} {"b": 2}',), ('12',)]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(J.parse(F.col("t")).isNotNull()).collect()]
     assert got == [False, True, False, True, True, True]
+
+
+def test_relative_path(spark):
+    from sensorlake.sources.files import relative_path
+    rows = [("file:///lake/in/landing/a.json",), ("file:/lake/in/landing/b.json",), ("s3://other/c.json",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "path string")
+           .select(relative_path(F.col("path"), "/lake/in")).collect()]
+    assert got == ["landing/a.json", "landing/b.json", "s3://other/c.json"]
