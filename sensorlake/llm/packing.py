@@ -90,21 +90,21 @@ class Piece:
 Window = list[Piece]
 
 
-def pack_online(documents: Iterable[Piece], size: int, open_windows: int) -> Iterator[Window]:
-    """Sequences in the order they are finished; the last one may be unfinished."""
+def pack_online(documents: Iterable[Piece], size: int, open_windows: int) -> Iterator[tuple[Window, bool]]:
+    """(sequence, finished) in the order they are closed; at most the last is unfinished."""
     windows: list[Window] = [[] for _ in range(open_windows)]
     room = [size] * open_windows
     for piece in documents:
         while len(piece) >= size:
             full, piece = piece.cut(size)
-            yield [full]
+            yield [full], True
         if not len(piece):
             continue
         best = min((free for free in room if free >= len(piece)), default=None)
         if best is None:
             best = min(room)
             at = room.index(best)
-            yield windows[at]
+            yield windows[at], True
             windows[at], room[at] = [], size
         else:
             at = room.index(best)
@@ -112,8 +112,9 @@ def pack_online(documents: Iterable[Piece], size: int, open_windows: int) -> Ite
         room[at] -= len(piece)
     # Nearly full windows are finished as they are; this cuts the fewest documents.
     by_room = sorted(range(open_windows), key=room.__getitem__)
-    yield from (windows[at] for at in by_room if room[at] <= size // 256)
-    yield from join((piece for at in by_room if room[at] > size // 256 for piece in windows[at]), size)
+    yield from ((windows[at], True) for at in by_room if room[at] <= size // 256)
+    for window in join((piece for at in by_room if room[at] > size // 256 for piece in windows[at]), size):
+        yield window, sum(map(len, window)) == size
 
 
 def join(pieces: Iterable[Piece], size: int) -> Iterator[Window]:
@@ -169,9 +170,8 @@ def pack(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, open
         first = TaskContext.get().partitionId() << 32
 
         def rows() -> Iterator[tuple]:
-            for n, window in enumerate(pack_online(pieces(frames), size, open_windows)):
-                unfinished = sum(map(len, window)) < size - size // 256
-                yield from ((*row, unfinished) for row in _rows(window, first + n, with_ids or unfinished))
+            for n, (window, finished) in enumerate(pack_online(pieces(frames), size, open_windows)):
+                yield from ((*row, not finished) for row in _rows(window, first + n, with_ids or not finished))
 
         return _frames(rows(), [*columns, "unfinished"])
 
