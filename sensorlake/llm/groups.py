@@ -43,6 +43,7 @@ def connected(links: DataFrame) -> DataFrame:
     """
     links = keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(),
                  "groups")
+    before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -51,7 +52,9 @@ def connected(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("link"))
         after = keep(smaller.select("link.*").where("a != b").distinct(), "groups")
-        if after.exceptAll(links).isEmpty() and links.exceptAll(after).isEmpty():
+        # Equal numbers and digests of the links mean that nothing changed.
+        state = after.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
             return after.select(F.col("a").alias("node"), F.col("b").alias("group")).unionByName(
                 after.select(F.col("b").alias("node"), F.col("b").alias("group")).distinct())
-        links = after
+        links, before = after, state
