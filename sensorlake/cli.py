@@ -6,7 +6,8 @@ Streaming jobs (run until stopped, or until the input is drained with
     bronze-ingest    --landing DIR --bronze DIR --checkpoint DIR [--quarantine DIR]
     silver-ingest    --source SERVERS_OR_DIR --silver DIR --checkpoint DIR [--source-format kafka|parquet]
     narrow-ingest    --landing DIR --table DIR --checkpoint DIR
-    topic-inspect    --source SERVERS_OR_DIR --checkpoint DIR [--sink DIR]
+    topic-inspect    --source SERVERS_OR_DIR --checkpoint DIR [--topic NAME] [--sink DIR]
+    replay           --source SERVERS_OR_DIR --starts DIR --target DIR --checkpoint DIR
     bronze-stream    --bronze DIR --target DIR --checkpoint DIR
     hourly-counts    --bronze DIR --target DIR --checkpoint DIR
     window-counts    --bronze DIR --target DIR --checkpoint DIR [--delay "10 minutes"]
@@ -19,7 +20,7 @@ Batch jobs::
     compact          --bronze DIR --target DIR
     dedup            --bronze DIR --target DIR
     latest-state     --bronze DIR --state DIR
-    round-trip       --table DIR
+    round-trip       --source DIR --table DIR        copy a few rows and read them back
 """
 
 from __future__ import annotations
@@ -61,17 +62,22 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--max-files-per-trigger", type=int, default=1)
         return s
 
-    job("bronze-ingest", "landing", "bronze", "checkpoint").add_argument("--quarantine")
+    s = job("bronze-ingest", "landing", "bronze", "checkpoint")
+    s.add_argument("--quarantine")
+    s.add_argument("--partition-by", nargs="*", help="columns of the table's folders, such as day")
     for name, target in [("silver-ingest", "silver")]:
         s = job(name, "source", target, "checkpoint")
         s.add_argument("--source-format", default="kafka")
         s.add_argument("--topic", default="sensor_feed")
         s.add_argument("--max-offsets-per-trigger", type=int)
+        s.add_argument("--partition-by", nargs="*", help="columns of the table's folders, such as day")
     job("narrow-ingest", "landing", "table", "checkpoint")
     s = job("topic-inspect", "source", "checkpoint")
     s.add_argument("--source-format", default="kafka")
-    s.add_argument("--topic", default="sensor_feed")
+    s.add_argument("--topic", help="one topic; all by default")
+    s.add_argument("--max-offsets-per-trigger", type=int)
     s.add_argument("--sink")
+    job("replay", "source", "starts", "target", "checkpoint").add_argument("--source-format", default="kafka")
     job("bronze-stream", "bronze", "target", "checkpoint")
     job("hourly-counts", "bronze", "target", "checkpoint")
     job("window-counts", "bronze", "target", "checkpoint").add_argument("--delay", default="10 minutes")
@@ -82,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     job("compact", "bronze", "target")
     job("dedup", "bronze", "target")
     job("latest-state", "bronze", "state")
-    job("round-trip", "table")
+    job("round-trip", "source", "table")
     return p
 
 
@@ -99,15 +105,20 @@ def main(argv: list[str] | None = None) -> None:
     queries = []
     if args.command == "bronze-ingest":
         queries = ingest.run_bronze_ingest(spark, args.landing, args.bronze, args.checkpoint, fmt, trigger, per,
-                                           args.quarantine)
+                                           args.quarantine, partition_by=args.partition_by)
     elif args.command == "silver-ingest":
         queries = [ingest.run_silver_ingest(spark, args.source, args.silver, args.checkpoint, args.topic,
-                                            args.source_format, fmt, trigger, args.max_offsets_per_trigger)]
+                                            args.source_format, fmt, trigger, args.max_offsets_per_trigger,
+                                            partition_by=args.partition_by)]
     elif args.command == "narrow-ingest":
         queries = [ingest.run_narrow_ingest(spark, args.landing, args.table, args.checkpoint, fmt, trigger, per)]
     elif args.command == "topic-inspect":
         queries = [ingest.run_topic_inspect(spark, args.source, args.checkpoint, args.topic, args.source_format,
-                                            trigger, args.sink, fmt)]
+                                            trigger, args.sink, fmt,
+                                            max_offsets_per_trigger=args.max_offsets_per_trigger)]
+    elif args.command == "replay":
+        queries = [ingest.run_replay(spark, args.source, table_scan(spark, args.starts), args.target, args.checkpoint,
+                                     args.source_format, fmt, trigger)]
     elif args.command == "bronze-stream":
         queries = [downstream.run_bronze_as_stream(spark, args.bronze, args.target, args.checkpoint, fmt, trigger)]
     elif args.command == "hourly-counts":
@@ -133,7 +144,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "latest-state":
         BT.merge_latest_state(spark, table_scan(spark, args.bronze, fmt), args.state, fmt)
     elif args.command == "round-trip":
-        BT.table_round_trip(spark, args.table, fmt)
+        BT.table_round_trip(spark, args.source, args.table, fmt)
     for q in queries:
         finish(q)
 

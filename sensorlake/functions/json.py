@@ -3,8 +3,8 @@
 ``try_parse_json`` parses a whole JSON document once into a VARIANT, keeping the JSON
 type of every value.  That lets the field rules tell a JSON string from a number, a
 boolean or ``null`` (a plain ``from_json`` into a string column cannot), while staying
-a JVM-side expression.  Text that is not JSON, or an object with a repeated key,
-parses to NULL.
+a JVM-side expression.  Text that is not JSON parses to NULL.  Of a repeated field name
+the last value counts (``spark.sql.variant.allowDuplicateKeys``, set with the session).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 NUMBER_KINDS = ["BIG", "INT", "SMA", "TIN", "DEC", "DOU", "FLO"]
 INTEGER_KINDS = ["BIG", "INT", "SMA", "TIN"]
 # Numbers with a fraction or exponent; their text is the double's (0.0 stays "0.0").
+# Integers beyond 64 bits are decimals too, and keep all their digits as text.
 FRACTION_KINDS = ["DEC", "DOU", "FLO"]
 OBJECT = "OBJ"
 ARRAY = "ARR"
@@ -25,21 +26,18 @@ STRING = "STR"
 NULL = "VOI"
 
 
-# White space allowed around a JSON document.
-JSON_SPACE = " \t\r\n"
+# Closes the array that a document is parsed in.
+END = "~end of document~"
 
 
 def parse(text: Column) -> Column:
     """JSON text -> VARIANT; NULL when the text is not one JSON document.
 
-    The parser stops after the first complete value, so text trailing an object or
-    array (``{"a": 1} x``) is rejected by requiring the document to end with its
-    closing bracket.  Scalars need no such check: they are never records."""
-    doc = F.try_parse_json(text)
-    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
-    last = F.right(F.rtrim(text, F.lit(JSON_SPACE)), F.lit(1))
-    closed = (~first.isin("{", "[") | ((first == "{") & (last == "}")) | ((first == "[") & (last == "]")))
-    return F.when(closed, doc)
+    The parser stops after the first complete value and ignores what follows.  The text
+    is therefore parsed as the first element of an array with a known second one: any
+    further text (``{"a": 1} {"b": 2}``, ``{"a": 1}}``) breaks or shifts that array."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == END, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def kind(value: Column) -> Column:
@@ -77,6 +75,7 @@ def as_text(value: Column, k: Column | None = None) -> Column:
     k = kind(value) if k is None else k
     return (F.when(k == STRING, F.variant_get(value, "$", "string"))
             .when(k == NULL, F.lit(None).cast("string"))
+            .when((k == "DEC") & F.to_json(value).rlike("^-?[0-9]{19,}$"), F.to_json(value))
             .when(k.isin(FRACTION_KINDS), F.try_variant_get(value, "$", "double").cast("string"))
             .otherwise(F.to_json(value)))
 

@@ -7,8 +7,8 @@ helpers run the scan as a parallel prefix computation for such keys:
 1. per-key row counts (one partial aggregation) find the heavy keys, those with
    more than ``CHUNK_ROWS`` rows; there are at most (total rows / ``CHUNK_ROWS``);
 2. rows of light keys take a plain per-key window, a single pass;
-3. rows of heavy keys are cut into ranges of the order column holding about
-   ``CHUNK_ROWS`` rows each; the window runs per (key, range), and one summary
+3. rows of heavy keys are cut into ranges of the order column by counting rows, so
+   each holds about ``CHUNK_ROWS`` of them however the values lie; the window runs per (key, range), and one summary
    row per range carries what it hands to the next (its last row, its total).  A
    window over these small summaries gives each range its carry-in, which is
    joined back and combined with the local result.
@@ -31,23 +31,39 @@ CHUNK = "_seq_chunk"
 CHUNK_ROWS = 1_000_000
 
 
-def _as_number(c: Column, data_type) -> Column:
-    name = data_type.simpleString()
-    if name.startswith("timestamp"):
-        return F.unix_micros(c).cast("double")
-    if name == "date":
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
+# Rows are counted in cells of the order column before slices are cut.
+CELL_SECONDS = 60
+CELL_NUMBERS = 0.001
 
 
-def heavy_keys(df: DataFrame, keys: list[str], order_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Keys with more than ``chunk_rows`` rows: packed key, start of the order range
-    and the width of a slice holding about ``chunk_rows`` rows."""
-    x = _as_number(F.col(order_col), df.schema[order_col].dataType)
-    stats = df.groupBy(*keys).agg(F.count("*").alias("_n"), F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    return stats.where(F.col("_n") > chunk_rows).select(
-        F.struct(*[F.col(k) for k in keys]).alias(KEY), "_lo",
-        ((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / chunk_rows)).alias("_width"))
+def _cell(c: Column, data_type) -> Column:
+    """Number of a small fixed stretch of the order column, rising with it."""
+    name = data_type.simpleString()
+    if name.startswith("timestamp"):
+        cell = F.floor(F.unix_micros(c) / F.lit(CELL_SECONDS * 1_000_000))
+    elif name == "date":
+        cell = F.unix_date(c).cast("long")
+    elif name in ("double", "float") or name.startswith("decimal"):
+        number = c.cast("double")
+        cell = F.when(F.isnan(number), F.lit(2 ** 63 - 1)).otherwise(F.floor(number / CELL_NUMBERS))
+    else:
+        cell = F.floor(c / 64)
+    return F.coalesce(cell, F.lit(-2 ** 63))
+
+
+def slices(packed: DataFrame, order_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """(key, cell, chunk) for the keys with more than ``chunk_rows`` rows.
+
+    The rows of each cell are counted and added up in order; a slice ends where the sum
+    passes the next multiple of ``chunk_rows``.  A slice so holds at most that many rows
+    and one cell more, wherever the values lie.
+    """
+    cells = packed.groupBy(KEY, _cell(F.col(order_col), packed.schema[order_col].dataType).alias("_cell")).agg(
+        F.count("*").alias("_n"))
+    heavy = packed.groupBy(KEY).agg(F.count("*").alias("_rows")).where(F.col("_rows") > chunk_rows)
+    before = Window.partitionBy(KEY).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    counted = cells.join(heavy.select(KEY), KEY, "left_semi")
+    return counted.select(KEY, "_cell", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / chunk_rows).alias(CHUNK))
 
 
 def _split(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None,
@@ -56,14 +72,12 @@ def _split(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None,
     packed = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
     if chunk is not None:
         return None, packed.withColumn(CHUNK, chunk)
-    # No broadcast hint: adaptive execution broadcasts the heavy-key table once it
-    # has measured it small, and otherwise joins by key, splitting skewed partitions.
-    joined = packed.join(heavy_keys(df, keys, order_col, chunk_rows), KEY, "left")
-    x = _as_number(F.col(order_col), df.schema[order_col].dataType)
-    light = joined.where(F.col("_width").isNull()).withColumn(CHUNK, F.lit(0).cast("long"))
-    sliced = F.when(F.col("_width") > 0, F.floor((x - F.col("_lo")) / F.col("_width"))).otherwise(F.lit(0))
-    heavy = joined.where(F.col("_width").isNotNull()).withColumn(CHUNK, sliced.cast("long"))
-    return light.drop("_lo", "_width"), heavy.drop("_lo", "_width")
+    # No broadcast hint: adaptive execution broadcasts the slices once it has measured
+    # them small, and otherwise joins by key, splitting skewed partitions.
+    placed = packed.withColumn("_cell", _cell(F.col(order_col), df.schema[order_col].dataType))
+    joined = placed.join(slices(packed, order_col, chunk_rows), [KEY, "_cell"], "left").drop("_cell")
+    light = joined.where(F.col(CHUNK).isNull()).withColumn(CHUNK, F.lit(0).cast("long"))
+    return light, joined.where(F.col(CHUNK).isNotNull())
 
 
 def _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked) -> DataFrame:

@@ -191,9 +191,8 @@ def sensor_summary(spark: SparkSession, root: str) -> DataFrame:
 def silent_sensors_report(bronze: DataFrame, silence_seconds: int = 21_600) -> DataFrame:
     newest = bronze.select(F.max("event_time")).scalar()
     last = bronze.groupBy("sensor_id").agg(F.max("event_time").alias("last_event_time"))
-    silent = seconds_between(newest, F.col("last_event_time"))
-    return (last.select("sensor_id", "last_event_time", silent.alias("silent_seconds"))
-            .where(F.col("silent_seconds") > silence_seconds))
+    return last.where(exact_seconds(newest, F.col("last_event_time")) > silence_seconds).select(
+        "sensor_id", "last_event_time", seconds_between(newest, F.col("last_event_time")).alias("silent_seconds"))
 
 
 def silent_sensors(spark: SparkSession, root: str) -> DataFrame:

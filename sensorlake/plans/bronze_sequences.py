@@ -148,11 +148,15 @@ def minute_grid_report(bronze: DataFrame) -> DataFrame:
     linked = (linked.withColumn("prev__known", F.col("prev_known__mean"))
               .withColumn("_known", F.coalesce(F.col("_mean"), F.col("prev_known__mean"))))
     one_minute = F.expr("INTERVAL 1 MINUTE")
+    one_day = F.expr("INTERVAL 1 DAY")
+    # A gap of years becomes one row per day first, so no row holds all its minutes.
     gap = F.when(F.col("prev_minute") < F.col("minute") - one_minute,
-                 F.sequence(F.col("prev_minute") + one_minute, F.col("minute") - one_minute, one_minute))
-    minutes = F.concat(F.coalesce(gap, F.array().cast("array<timestamp>")), F.array(F.col("minute")))
-    exploded = linked.select("sensor_id", "minute", "_mean", "_known", "prev__known", "readings",
-                             F.explode(minutes).alias("_m"))
+                 F.sequence(F.col("prev_minute") + one_minute, F.col("minute") - one_minute, one_day))
+    starts = F.concat(F.coalesce(gap, F.array().cast("array<timestamp>")), F.array(F.col("minute")))
+    kept = ["sensor_id", "minute", "_mean", "_known", "prev__known", "readings"]
+    last = F.least(F.col("_from") + one_day, F.col("minute")) - one_minute
+    minutes = F.when(F.col("_from") == F.col("minute"), F.array("_from")).otherwise(F.sequence("_from", last, one_minute))
+    exploded = linked.select(*kept, F.explode(starts).alias("_from")).select(*kept, F.explode(minutes).alias("_m"))
     own = F.col("_m") == F.col("minute")
     return exploded.select(
         "sensor_id", F.col("_m").alias("minute"),

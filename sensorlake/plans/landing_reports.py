@@ -125,9 +125,10 @@ def redelivered_report(lines: DataFrame) -> DataFrame:
     files = content_signatures(consumed)
     originals = files.groupBy("signature").agg(
         F.min_by("path", F.struct("modified", "path")).alias("original_path"),
+        F.min("modified").alias("_original_modified"),
         F.count("*").alias("_copies")).where(F.col("_copies") > 1)
     copies = (files.join(originals, "signature")
-              .where(F.col("path") != F.col("original_path"))
+              .where(F.col("modified") > F.col("_original_modified"))
               .select("path", "modified", "original_path", "lines"))
     # Confirm equal content line by line against the original, so a hash collision
     # can never report a false copy.

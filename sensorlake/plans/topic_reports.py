@@ -20,6 +20,7 @@ from sensorlake.plans.landing_reports import consumed_records
 from sensorlake.session import fresh_dir
 from sensorlake.sinks import fs
 from sensorlake.sources.tables import LANDING_LINES, REPLAY_STARTS, TOPIC_MESSAGES
+from sensorlake.sources.topic import DEFAULT_TOPIC
 
 # Replay start meaning "from the earliest record held".
 EARLIEST = -2
@@ -139,9 +140,14 @@ def replay_from_offset(spark: SparkSession, root: str) -> DataFrame:
     return replay_report(_topic(spark, root), lake(spark, root, REPLAY_STARTS))
 
 
+def silver_messages(envelope: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Decoded records of the one topic that the Silver job reads."""
+    return R.decode_messages(envelope.where(F.col("topic") == topic))
+
+
 def accepted_messages(envelope: DataFrame) -> DataFrame:
     """Topic records the Silver job keeps, with their envelope and parsed time."""
-    return R.decode_messages(envelope).where(F.col("outcome") == R.ACCEPTED)
+    return silver_messages(envelope).where(F.col("outcome") == R.ACCEPTED)
 
 
 def producer_lag_report(envelope: DataFrame, threshold_seconds: int = 600) -> DataFrame:
@@ -234,7 +240,7 @@ def source_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_quality_report_of(envelope: DataFrame) -> DataFrame:
     from sensorlake.plans.bronze_reports import quality_report_of
-    return quality_report_of(R.curate(R.decode_messages(envelope)))
+    return quality_report_of(R.curate(silver_messages(envelope)))
 
 
 def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -49,17 +50,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_one_process(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for tables and checkpoints that must outlive a task or an executor.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is used as is.
-    Only when it is unset (local runs and tests) a fresh local folder is made and
-    registered, so that later calls in the same session agree.
+    Only when it is unset and Spark runs in one process (local runs and tests) a fresh
+    local folder is made and registered, so that later calls in the same session agree.
+    On a cluster every machine would write to a disk of its own, so that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not is_one_process(sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sensorlake-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -54,6 +54,25 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
      .partitionBy(*partition_by).save(path))
 
 
+def replace_range(df: DataFrame, path: str, column: str, values: list, fmt: str = "parquet") -> None:
+    """Make the partitions of ``values`` hold exactly the rows of ``df``; values without
+    rows end up empty, and other partitions stay as they are.
+
+    Delta replaces the range in one transaction.  A dynamic overwrite of Parquet only
+    touches partitions that get rows, so the others are overwritten with no rows.
+    """
+    if fmt == "delta":
+        inside = f"{column} BETWEEN '{min(values)}' AND '{max(values)}'"
+        df.write.format(fmt).mode("overwrite").option("replaceWhere", inside).partitionBy(column).save(path)
+        return
+    replace_partitions(df, path, [column], fmt)
+    filled = {row[0] for row in df.select(column).distinct().collect()}
+    for value in values:
+        partition = f"{path}/{column}={value}"
+        if value not in filled and fs.exists(df.sparkSession, partition):
+            df.sparkSession.createDataFrame([], df.drop(column).schema).write.format(fmt).mode("overwrite").save(partition)
+
+
 def rewrite_compact(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` as a new table of fewer, larger files partitioned by columns."""
     balanced = df.hint("rebalance", *partition_by)

@@ -33,8 +33,3 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
-    """A typed table from in-memory rows (small, fixed inputs only)."""
-    return spark.createDataFrame(rows, schema)

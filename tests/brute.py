@@ -18,17 +18,10 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def loads(text):
-    """Strict JSON: no NaN/Infinity literals, no repeated keys; None when invalid."""
+    """Strict JSON: no NaN/Infinity literals; None when invalid."""
     try:
-        return json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_no_duplicates)
+        return json.loads(text, parse_constant=_reject_constant)
     except (ValueError, TypeError, RecursionError):
         return None
 

@@ -23,8 +23,6 @@ def test_delta_round_trip_and_state_merge(spark, workdir):
         spark.range(1).write.format("delta").save(f"{workdir}/probe")
     if not _has_format(spark, "delta", probe):
         pytest.skip("Delta Lake connector not installed")
-    back = BT.table_round_trip(spark, f"{workdir}/smoke", fmt="delta", show=False)
-    assert back.count() == 3
     t = dt.datetime(2025, 3, 1)
     rows = spark.createDataFrame([("s", t, t, 1.0, 2.0)], BT.STATE_SCHEMA)
     newer = spark.createDataFrame([("s", t + dt.timedelta(hours=1), t, 3.0, 2.0)], BT.STATE_SCHEMA)

@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.session import configure
 from sensorlake.functions import json as J
 from sensorlake.functions.text import is_blank, is_hidden_name, normalize_id
 from sensorlake.functions.time import parse_event_time, parse_zoned_time, seconds_between
@@ -87,9 +88,17 @@ def test_seconds_between_rounds_down(spark):
 
 
 def test_parse_rejects_trailing_text(spark):
-    rows = [('{"a": 1} x',), ('{"a": 1}\t',), ('[1] x',), ('[1] ',), ('{"a": 1} {"b": 2}',), ('12',)]
+    rows = [('{"a": 1} x',), ('{"a": 1}\t',), ('[1] x',), ('[1] ',), ('{"a": 1} {"b": 2}',), ('12',), ('{"a": 1}}',),
+            ('1, 2',), ('',), (' ',)]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(J.parse(F.col("t")).isNotNull()).collect()]
-    assert got == [False, True, False, True, True, True]
+    assert got == [False, True, False, True, False, True, False, False, False, False]
+
+
+def test_repeated_names_and_long_integers(spark):
+    configure(spark)
+    rows = [('{"id": 1, "id": "last"}',), ('{"id": 12345678901234567890}',), ('{"id": 12345678901234567891}',), ('{"id": 7.5}',)]
+    got = spark.createDataFrame(rows, "t string").select(J.as_text(J.field(J.parse(F.col("t")), "id"))).collect()
+    assert [r[0] for r in got] == ["last", "12345678901234567890", "12345678901234567891", "7.5"]
 
 
 def test_relative_path(spark):

@@ -94,7 +94,7 @@ def test_redelivered_files(spark, landing):
         if len(paths) < 2:
             continue
         original = min(paths, key=lambda p: (modified[p], p))
-        expected += [(p, original, len(c), accepted.get(p, 0)) for p in paths if p != original]
+        expected += [(p, original, len(c), accepted.get(p, 0)) for p in paths if modified[p] > modified[original]]
     assert same_multiset(as_tuples(L.redelivered_files(spark, root)), expected)
 
 

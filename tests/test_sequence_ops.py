@@ -119,3 +119,15 @@ def test_adaptive_chunks_slice_only_heavy_keys(spark, chunk_rows):
         for i, (o, v) in enumerate(seq):
             running += v
             assert got[(k, o)] == (seq[i - 1][0] if i else None, running)
+
+
+def test_slices_hold_few_rows_wherever_the_values_lie(spark):
+    from sensorlake.operators.sequence import CHUNK, KEY, _cell, slices
+    # One reading from 1970 far before all others.
+    times = spark.range(5000).select(F.lit("made-up").alias("k"), F.timestamp_seconds(
+        F.when(F.col("id") == 0, 0).otherwise(1_740_000_000 + F.col("id") * 10)).alias("t"))
+    packed = times.withColumn(KEY, F.struct("k"))
+    placed = packed.withColumn("_cell", _cell(F.col("t"), packed.schema["t"].dataType)).join(
+        slices(packed, "t", 500), [KEY, "_cell"])
+    sizes = [r["count"] for r in placed.groupBy(CHUNK).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 510

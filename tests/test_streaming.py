@@ -16,14 +16,8 @@ from sensorlake.streaming import downstream, ingest
 from sensorlake.streaming.control import finish
 
 # Made-up readings for the tests.
-GOOD = [
-    {"sensor_id": "S-1", "temperature": 21.5, "humidity": 45.2, "event_time": "2025-03-01 09:00:00"},
-    {"sensor_id": "S-2", "temperature": 27.1, "humidity": 38.7, "event_time": "2025-03-01 09:00:02"},
-    {"sensor_id": "S-1", "temperature": 22.0, "humidity": 44.9, "event_time": "2025-03-01 09:00:05"},
-    {"sensor_id": "S-3", "temperature": 19.0, "humidity": 50.0, "event_time": "2025-03-02 10:00:00"},
-    {"sensor_id": "S-4", "temperature": 18.5, "humidity": 51.0, "event_time": "2025-03-02 10:00:01"},
-    {"sensor_id": "S-5", "temperature": 17.5, "humidity": 52.0, "event_time": "2025-03-02 10:00:02"},
-]
+GOOD = [{"sensor_id": f"made-up-{n % 4}", "temperature": float(n), "humidity": 60.0 - n,
+         "event_time": f"2025-03-0{1 + n // 3} 1{n}:30:00"} for n in range(6)]
 # Made-up faulty lines covering the parsing rules.
 ODD_LINES = [
     '{"sensor_id": "S-9", "temperature": 20, "event_time": "2025-03-03 00:00:00"}',
@@ -136,7 +130,7 @@ def test_silver_stream_from_envelope_files(spark, workdir):
                                  source_format="parquet", trigger="availableNow")
     finish(q, 300)
     silver = read_back(spark, f"{workdir}/silver", schemas.CURATED)
-    assert sorted(r["sensor_id"] for r in silver.collect()) == ["S-1", "S-3", "S-3"]
+    assert sorted(r["sensor_id"] for r in silver.collect()) == ["made-up-0", "made-up-3", "made-up-3"]
 
 
 def test_narrow_stream(spark, workdir):
@@ -250,3 +244,28 @@ def test_streaming_dedup_drops_repeats_within_watermark(spark, workdir):
     # dropped, and so is the last one, after S-3's reading 30 hours later has moved
     # the watermark past it.
     assert got == [("S-1", t0), ("S-2", t0), ("S-3", t0 + dt.timedelta(hours=30))]
+
+
+def test_inspection_prints_every_record_of_all_topics(spark, workdir, capsys):
+    t = dt.datetime(2025, 3, 1)
+    # Made-up records in two topics, more than a console page holds.
+    rows = [(None, f"value-{n}".encode(), f"topic_{n % 2}", 0, n, t, 0) for n in range(1500)]
+    spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1).write.parquet(f"{workdir}/topic")
+    finish(ingest.run_topic_inspect(spark, f"{workdir}/topic", f"{workdir}/ck", source_format="parquet",
+                                    trigger="availableNow"))
+    printed = capsys.readouterr().out
+    assert all(f"value-{n} |" in printed for n in range(1500))
+
+
+def test_replay_reads_all_topics_with_a_start(spark, workdir):
+    from sensorlake.sources.topic import replay_options
+    t = dt.datetime(2025, 3, 1)
+    rows = [(None, b"made up", topic, 0, n, t, 0) for topic in ("a", "b", "c") for n in range(5)]
+    spark.createDataFrame(rows, schemas.ENVELOPE).write.parquet(f"{workdir}/topic")
+    starts = spark.createDataFrame([("a", 0, 3), ("b", 0, -2)], "topic string, partition int, start_offset long")
+    finish(ingest.run_replay(spark, f"{workdir}/topic", starts, f"{workdir}/out", f"{workdir}/ck", source_format="parquet",
+                             trigger="availableNow"))
+    counts = read_back(spark, f"{workdir}/out", schemas.ENVELOPE).groupBy("topic").count().collect()
+    assert {r["topic"]: r["count"] for r in counts} == {"a": 2, "b": 5}
+    options = {k: json.loads(v) for k, v in replay_options(starts).items()}
+    assert options == {"assign": {"a": [0], "b": [0]}, "startingOffsets": {"a": {"0": 3}, "b": {"0": -2}}}
