@@ -134,7 +134,7 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     """Learns dictionaries from two thirds of the texts and the curve from the rest.
 
     Without texts of both classes there is nothing to tell apart: every score is then
-    the share of toxic texts.
+    about the share of toxic texts, and close to 0 without any texts.
     """
     learn, check = ([[t for i, t in enumerate(texts) if (i % 3 == 2) == held] for texts in (toxic, ordinary)]
                     for held in (False, True))
@@ -143,7 +143,8 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     model = ToxicityModel(_dictionary(_toxic_runs(*words)), _dictionary(for_ordinary), ())
     x = np.array([_features(model, t) for texts in check for t in texts]).reshape(-1, 4)
     y = np.array([1.0] * len(check[0]) + [0.0] * len(check[1]))
-    return ToxicityModel(model.toxic, model.ordinary, _logistic(x, y))
+    weights = _logistic(x, y) if len(y) else (-10.0, 0.0, 0.0, 0.0)
+    return ToxicityModel(model.toxic, model.ordinary, weights)
 
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame, toxic_documents: int = TOXIC_DOCUMENTS,
