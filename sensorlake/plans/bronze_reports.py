@@ -303,6 +303,21 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return late_arrivals_report(_bronze(spark, root))
 
 
+def restated_figures_report(bronze: DataFrame) -> DataFrame:
+    published = F.col("ingest_time") < F.date_add("day", 1).cast("timestamp")
+    t = valid("temperature")
+    return (bronze.groupBy("day", "sensor_id").agg(
+        F.count_if(published).alias("published_rows"), F.count("*").alias("current_rows"),
+        F.avg(F.when(published, t)).alias("published_avg_temperature"), F.avg(t).alias("current_avg_temperature"))
+        .where("published_rows < current_rows"))
+
+
+def restated_daily_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sensor figures with readings that came after the day was published, at the
+    midnight that ends it: row counts and mean temperatures then and now."""
+    return restated_figures_report(_bronze(spark, root))
+
+
 def out_of_range_report(bronze: DataFrame) -> DataFrame:
     t, h = F.col("temperature"), F.col("humidity")
     bad_t = t.isNotNull() & (F.isnan(t) | (t < TEMPERATURE_RANGE[0]) | (t > TEMPERATURE_RANGE[1]))

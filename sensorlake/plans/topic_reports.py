@@ -19,11 +19,13 @@ from sensorlake.plans.common import lake
 from sensorlake.plans.landing_reports import consumed_records
 from sensorlake.session import fresh_dir
 from sensorlake.sinks import fs
-from sensorlake.sources.tables import LANDING_LINES, REPLAY_STARTS, TOPIC_MESSAGES
+from sensorlake.sources.tables import LANDING_LINES, REPLAY_STARTS, SILVER_BATCHES, TOPIC_MESSAGES
 from sensorlake.sources.topic import DEFAULT_TOPIC
 
 # Replay start meaning "from the earliest record held".
 EARLIEST = -2
+# Offsets per bin when records are matched with the ranges that micro-batches read.
+BIN_OFFSETS = 1024
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +166,35 @@ def producer_lag(spark: SparkSession, root: str) -> DataFrame:
     return producer_lag_report(_topic(spark, root))
 
 
+def deliveries(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each record with every micro-batch whose offset range holds it.  Ranges are cut
+    into bins of offsets, so that records and ranges meet by equal keys."""
+    bins = F.sequence(F.floor(F.col("from_offset") / BIN_OFFSETS), F.floor((F.col("until_offset") - 1) / BIN_OFFSETS))
+    ranges = (batches.where("from_offset < until_offset")
+              .select("topic", "partition", "batch_id", "started", "from_offset", "until_offset", F.explode(bins).alias("_bin")))
+    return (records.withColumn("_bin", F.floor(F.col("offset") / BIN_OFFSETS))
+            .join(ranges, ["topic", "partition", "_bin"])
+            .where("from_offset <= offset AND offset < until_offset").drop("_bin", "from_offset", "until_offset"))
+
+
+def late_duplicates_report(envelope: DataFrame, batches: DataFrame) -> DataFrame:
+    events = accepted_messages(envelope).select("topic", "partition", "offset", "sensor_id",
+                                                F.col("event_time_ts").alias("event_time"))
+    delivered = deliveries(events, batches)
+    firsts = (delivered.groupBy("sensor_id", "event_time")
+              .agg(F.min("started").alias("first_started"), F.max("started").alias("_last"))
+              .where("_last > first_started").drop("_last"))
+    return (delivered.join(firsts, ["sensor_id", "event_time"]).where("started > first_started")
+            .select("topic", "partition", "offset", "batch_id", "sensor_id", "event_time", "started", "first_started",
+                    seconds_between(F.col("started"), F.col("first_started")).alias("delay_seconds")))
+
+
+def silver_late_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that the Silver job delivered again in a later micro-batch, with the delay
+    since their first delivery."""
+    return late_duplicates_report(_topic(spark, root), lake(spark, root, SILVER_BATCHES))
+
+
 def first_received(envelope: DataFrame) -> DataFrame:
     """One row per (sensor_id, event_time) from the accepted topic records: the
     record with the smallest (timestamp, partition, offset) wins.  A ``min_by``

@@ -14,6 +14,7 @@ TOPIC_MESSAGES = "topic_messages"
 BRONZE_READINGS = "bronze_readings"
 NARROW_LINES = "narrow_lines"
 REPLAY_STARTS = "replay_starts"
+SILVER_BATCHES = "silver_batches"
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:

@@ -5,10 +5,11 @@ import math
 
 import pytest
 
+from sensorlake.plans import measurements
 from sensorlake.plans import topic_reports as T
 from tests import brute
 from tests.conftest import lake
-from tests.spark_rows import as_tuples, same_multiset, table_rows
+from tests.spark_rows import as_tuples, key, same_multiset, table_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -95,3 +96,38 @@ def test_topic_inspect_batch_keeps_every_record(spark, topic):
     empty = [r for r in got.collect() if r["value_str"] == ""]
     assert len(empty) == sum(1 for r in rows if r["value"] is not None and len(r["value"]) == 0)
 
+
+def test_late_duplicates(spark, topic):
+    root, _, recs = topic
+    batches = table_rows(root, "silver_batches")
+    delivered = [(r, b) for r in recs if r["outcome"] == "accepted" for b in batches
+                 if (b["topic"], b["partition"]) == (r["topic"], r["partition"])
+                 and b["from_offset"] <= r["offset"] < b["until_offset"]]
+    first = {}
+    for r, b in delivered:
+        k = (r["kept"][0], r["kept"][3])
+        first[k] = min(first.get(k, b["started"]), b["started"])
+    expected = []
+    for r, b in delivered:
+        start = first[r["kept"][0], r["kept"][3]]
+        if b["started"] > start:
+            expected.append((r["topic"], r["partition"], r["offset"], b["batch_id"], r["kept"][0], r["kept"][3],
+                             b["started"], start, math.floor((b["started"] - start).total_seconds())))
+    assert same_multiset(as_tuples(T.silver_late_duplicates(spark, root)), expected)
+
+
+def test_unified_measurements(spark, topic):
+    root, _, recs = topic
+    landing = brute.landing_records(table_rows(root, "landing_lines"))
+    narrow = [r["kept"] for r in brute.narrow_records(table_rows(root, "narrow_lines")) if r["kept"] is not None]
+    counts = collections.defaultdict(lambda: [0, 0, 0])
+    for feed, found in enumerate([landing, recs]):
+        for sensor, temperature, humidity, time in (r["kept"] for r in found if r["outcome"] == "accepted"):
+            for name, unit, value in [("temperature", "°C", temperature), ("humidity", "%", humidity)]:
+                if value is not None:
+                    counts[sensor, name, unit, None, None, time, key(value), time.date()][feed] += 1
+    for k in narrow:
+        if k["value"] is not None:
+            counts[k["device_id"], k["type"], k["unit"], k["building"], k["floor"], k["event_time"], key(k["value"]),
+                   k["event_time"].date()][2] += 1
+    assert same_multiset(as_tuples(measurements.unified_measurements(spark, root)), [(*k, *n) for k, n in counts.items()])
