@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.time import seconds_between
 from sensorlake.operators import records as R
-from sensorlake.operators.sequence import islands
+from sensorlake.operators.sequence import islands, with_last_known
 from sensorlake.plans.common import lake
 from sensorlake.sources.tables import NARROW_LINES
 
@@ -131,6 +132,27 @@ def co2_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     return co2_episodes_report(_kept(spark, root))
 
 
+def floor_climate_report(kept: DataFrame) -> DataFrame:
+    place, measures = ["building", "floor"], ["temperature", "humidity"]
+    co2 = kept.where(F.col("type") == "co2").select("device_id", *place, "event_time", F.col("value").alias("co2"))
+    times = kept.where(F.col("type").isin("co2", *measures)).dropna(subset=place).groupBy(*place, "event_time").agg(
+        *[F.avg(F.when(F.col("type") == m, F.col("value"))).alias(m) for m in measures])
+    for m in measures:
+        times = times.withColumn(m, F.when(F.col(m).isNotNull(), F.struct(F.col("event_time").alias("at"), F.col(m).alias("value"))))
+        times = with_last_known(times, place, "event_time", None, m, f"known_{m}")
+    known = times.select(*place, "event_time", *[f"known_{m}" for m in measures])
+    pairs = [c for m in measures for c in (
+        F.col(f"known_{m}.value").alias(m),
+        seconds_between(F.col("event_time"), F.col(f"known_{m}.at")).alias(f"{m}_age_seconds"))]
+    return co2.join(known, [*place, "event_time"], "left").select("device_id", *place, "event_time", "co2", *pairs)
+
+
+def co2_floor_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Each CO2 reading with the latest temperature and humidity known on its floor, and
+    how old they were."""
+    return floor_climate_report(_kept(spark, root))
+
+
 def location_spread_report(kept: DataFrame) -> DataFrame:
     return kept.groupBy("device_id").agg(
         F.count("*").alias("readings"),

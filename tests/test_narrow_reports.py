@@ -1,5 +1,6 @@
 """Narrow reports against a record-at-a-time Python version of the same rules."""
 
+import bisect
 import collections
 import datetime as dt
 
@@ -141,3 +142,24 @@ def test_device_day_coverage(spark, narrow):
 
 def test_zoned_time_rule():
     assert brute.parse_zoned_time("2025-03-01T10:00:00+01:00") == dt.datetime(2025, 3, 1, 9, 0)
+
+
+def test_co2_floor_climate(spark, narrow):
+    root, _, kept = narrow
+    known = collections.defaultdict(lambda: collections.defaultdict(list))
+    for k in kept:
+        if k["value"] is not None and k["building"] is not None and k["floor"] is not None:
+            known[k["type"], k["building"], k["floor"]][k["event_time"]].append(k["value"])
+    times = {place: sorted(values) for place, values in known.items()}
+    expected = []
+    for k in kept:
+        if k["type"] != "co2":
+            continue
+        row = [k["device_id"], k["building"], k["floor"], k["event_time"], k["value"]]
+        for measure in ("temperature", "humidity"):
+            place = (measure, k["building"], k["floor"])
+            n = bisect.bisect_right(times.get(place, []), k["event_time"])
+            at = times[place][n - 1] if n else None
+            row += [_avg(known[place][at]), (k["event_time"] - at) // dt.timedelta(seconds=1)] if n else [None, None]
+        expected.append(tuple(row))
+    assert same_multiset(as_tuples(N.co2_floor_climate(spark, root)), expected)
