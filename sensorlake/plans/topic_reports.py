@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.text import decode_bytes
 from sensorlake.functions.time import event_day, seconds_between
 from sensorlake.operators import records as R
-from sensorlake.operators.sequence import with_previous
+from sensorlake.operators.sequence import islands, with_previous
 from sensorlake.plans.common import lake
 from sensorlake.plans.landing_reports import consumed_records
 from sensorlake.session import fresh_dir
@@ -195,6 +195,29 @@ def silver_late_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return late_duplicates_report(_topic(spark, root), lake(spark, root, SILVER_BATCHES))
 
 
+def unread_ranges_report(envelope: DataFrame, batches: DataFrame) -> DataFrame:
+    place = ["topic", "partition"]
+    read = deliveries(envelope.select(*place, "offset"), batches).select(*place, "offset").distinct()
+    kept = (F.col("outcome") == R.ACCEPTED) & (F.col("topic") == DEFAULT_TOPIC)
+    records = (R.decode_messages(envelope).select(*place, "offset", kept.alias("_kept"))
+               .join(read.withColumn("_found", F.lit(True)), [*place, "offset"], "left")
+               .select(*place, "offset", "_kept", F.col("_found").isNotNull().alias("_read")))
+    # Unread neighbours have equally many read records before them.
+    runs = islands(records, place, "offset", None, "_read", "_run").where(~F.col("_read")).groupBy(*place, "_run").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count("*").alias("records"), F.count_if("_kept").alias("events"))
+    reached = batches.groupBy(*place).agg(F.max("until_offset").alias("_until"))
+    return runs.join(reached, place, "left").select(
+        *place, "first_offset", "last_offset", "records", "events",
+        F.coalesce(F.col("_until") <= F.col("last_offset"), F.lit(True)).alias("pending"))
+
+
+def unread_topic_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of records that no micro-batch of the Silver job read, and whether the job may
+    still come to them."""
+    return unread_ranges_report(_topic(spark, root), lake(spark, root, SILVER_BATCHES))
+
+
 def first_received(envelope: DataFrame) -> DataFrame:
     """One row per (sensor_id, event_time) from the accepted topic records: the
     record with the smallest (timestamp, partition, offset) wins.  A ``min_by``

@@ -131,3 +131,24 @@ def test_unified_measurements(spark, topic):
             counts[k["device_id"], k["type"], k["unit"], k["building"], k["floor"], k["event_time"], key(k["value"]),
                    k["event_time"].date()][2] += 1
     assert same_multiset(as_tuples(measurements.unified_measurements(spark, root)), [(*k, *n) for k, n in counts.items()])
+
+
+def test_unread_ranges(spark, topic):
+    root, _, recs = topic
+    ranges = collections.defaultdict(list)
+    for b in table_rows(root, "silver_batches"):
+        ranges[b["topic"], b["partition"]].append((b["from_offset"], b["until_offset"]))
+    runs, before = [], None
+    for r in sorted(recs, key=lambda r: (r["topic"], r["partition"], r["offset"])):
+        place = (r["topic"], r["partition"])
+        if any(a <= r["offset"] < b for a, b in ranges[place]):
+            before = None
+            continue
+        if before != place:
+            runs.append([*place, r["offset"], r["offset"], 0, 0])
+        before = place
+        runs[-1][3] = r["offset"]
+        runs[-1][4] += 1
+        runs[-1][5] += r["outcome"] == "accepted"
+    expected = [(*run, all(b <= run[3] for _, b in ranges[run[0], run[1]])) for run in runs]
+    assert same_multiset(as_tuples(T.unread_topic_ranges(spark, root)), expected)
