@@ -4,12 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import keep
 
 
+# The last bits of a key tell which sketch was added last.
+PLACES = 16
+
+
+def _placed(key: Column, at: Column) -> Column:
+    return F.shiftleft(key, 4).bitwiseOR(at.cast("long"))
+
+
+def sketch_keys(nodes: DataFrame) -> DataFrame:
+    """(key, node) for each of the up to PLACES sketches of (node, sketches)."""
+    return nodes.select("node", F.posexplode("sketches").alias("at", "sketch")).select(
+        _placed(F.xxhash64("at", "sketch"), F.col("at")).alias("key"), "node")
+
+
+def narrower_keys(rest: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The keys of ``rest``, each joined with every later sketch of its node.
+
+    Two nodes thus meet once under each set of sketches they share, the full set too,
+    whatever other nodes share a part of it; and the keys come to an end.
+    """
+    last = F.col("key").bitwiseAND(F.lit(PLACES - 1))
+    return rest.distinct().join(nodes, "node").select("node", "key", F.posexplode("sketches").alias("at", "sketch")).where(
+        F.col("at") > last).select(_placed(F.xxhash64("key", "sketch", "at"), F.col("at")).alias("key"), "node")
+
+
 def linked(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
            refine: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Links (a, b) between similar nodes that share a key.
