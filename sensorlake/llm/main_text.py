@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -57,6 +58,7 @@ class Page:
     """What is open at one point of a page, and the blocks before it."""
     blocks: list[Block] = field(default_factory=list)
     stack: list[tuple[str, bool, bool]] = field(default_factory=list)
+    names: Counter[str] = field(default_factory=Counter)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     links: int = 0
@@ -81,6 +83,7 @@ class Page:
             tag not in ("html", "body", *ARTICLE_TAGS) and bool(BOILERPLATE_NAME.search(names)))
         article = tag in ARTICLE_TAGS
         self.stack.append((tag, useless, article))
+        self.names[tag] += 1
         self.links += tag == "a"
         self.boilerplate += useless
         if article:
@@ -88,10 +91,11 @@ class Page:
             self.articles += 1
 
     def close(self, tag: str) -> None:
-        if any(tag == name for name, _, _ in self.stack[-200:]):
+        if self.names[tag]:
             name = ""
             while name != tag:
                 name, useless, article = self.stack.pop()
+                self.names[name] -= 1
                 self.links -= name == "a"
                 self.boilerplate -= useless
                 self.articles -= article

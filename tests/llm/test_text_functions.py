@@ -45,6 +45,11 @@ PAGE = """<html><head><title>T</title><script>var x = "</p>";</script></head><bo
 <p>Short.</article><div class="comments"><p>I liked it.</p></div><footer>&copy; me</footer></body></html>"""
 
 
+def test_menus_with_many_open_tags_end():
+    article = "This is the text of the article, and it is long enough to be told from a menu of the page."
+    assert main_text.main_text(f"<nav>{'<tr><td>entry' * 150}</nav><p>{article}</p>") == article
+
+
 def test_main_text_of_a_page():
     assert main_text.main_text(PAGE) == (
         "A title\n\nIt was the best of times, it was the worst of times, and so on & on for the reader. End\n\nShort.")
