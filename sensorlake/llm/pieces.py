@@ -3,36 +3,32 @@
 A text is normalised first: at each place the longest entry of the model's character map
 replaces what it stands for.  Every character of the result remembers where it came from,
 so each piece leads back to the bytes of the original, whatever was replaced or dropped.
-The normalised text is cut where no piece can reach across, and in each part the pair of
-pieces with the best score is merged until none is left.  Short parts are remembered, as
-most words return often.
+The normalised text is cut where no piece can reach across.  The library divides each
+different part into pieces once; they are remembered, as most words return often.
 """
 
 from __future__ import annotations
 
-import codecs
-import heapq
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceNormalizer
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from sensorlake.llm.tables import read
 
 SPACE = "▁"
 # ids, and one offset more than ids: piece i covers the bytes from offsets[i] to offsets[i + 1].
 TOKENS = "struct<ids: array<int>, offsets: array<int>>"
-LONGEST_REMEMBERED = 64
 REMEMBERED_CHARS = 4_000_000
-NEVER = float("inf")
+ROWS_AT_ONCE = 500
 
 
 def one_of(characters: set[str]) -> str:
@@ -80,64 +76,34 @@ def byte_places(text: str) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))])
 
 
-def token(i: int, covered: int) -> bytes:
-    """An id and the number of characters it stands for."""
-    return np.array([i, covered], np.int32).tobytes()
-
-
-class Remembered(dict):
-    """Tokens of short parts; starts anew when it has grown too large."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode, self.size = encode, 0
-
-    def __missing__(self, part: str) -> bytes:
-        tokens = self.encode(part)
-        if len(part) <= LONGEST_REMEMBERED:
-            self.size += len(part)
-            if self.size > REMEMBERED_CHARS:
-                self.clear()
-                self.size = len(part)
-            self[part] = tokens
-        return tokens
-
-
 class PieceEncoder:
-    """Encodes and decodes with one model, which must merge pairs and know no user-defined
-    or unused pieces."""
+    """Encodes with one model, which must merge pairs and know no user-defined pieces."""
 
     def __init__(self, model: bytes):
-        proto = ModelProto.FromString(model)
-        kinds = ModelProto.SentencePiece
-        if proto.trainer_spec.model_type != TrainerSpec.BPE or proto.trainer_spec.treat_whitespace_as_suffix or any(
-                piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces):
-            raise ValueError("only models that merge pairs, without user-defined or unused pieces, are supported")
+        proto, kinds = ModelProto.FromString(model), ModelProto.SentencePiece
         spec = proto.normalizer_spec
         self.map = CharacterMap(dict(SentencePieceNormalizer(model_proto=model).decompile())
                                 if spec.precompiled_charsmap else {})
         self.prefix, self.single_spaces = spec.add_dummy_prefix, spec.remove_extra_whitespaces
-        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
-        self.costs = {p.piece: -p.score for p in proto.pieces if p.type == kinds.NORMAL}
-        self.tokens = {piece: token(i, len(piece)) for piece, i in self.ids.items()}
-        self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
-        self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == kinds.UNKNOWN)
-        surface = {kinds.NORMAL: lambda p: p.piece.replace(SPACE, " ").encode(), kinds.CONTROL: lambda p: b"",
-                   kinds.BYTE: lambda p: bytes([int(p.piece[1:-1], 16)]),
-                   kinds.UNKNOWN: lambda p: proto.trainer_spec.unk_surface.encode()}
-        self.surfaces = [surface[p.type](p) for p in proto.pieces]
-        self.spaced = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
-        self.control = {i for i, p in enumerate(proto.pieces) if p.type == kinds.CONTROL}
-        joined = [piece for piece in self.ids if len(piece) > 1]
-        letters = {character for character in "".join(joined) if character.isalpha()}
-        others = set("".join(joined)) - letters - {SPACE}
-        if any((a in letters) != (b in letters) for piece in joined for a, b in pairwise(piece.lstrip(SPACE))):
+        several = [p.piece for p in proto.pieces if p.type == kinds.NORMAL and len(p.piece) > 1]
+        if proto.trainer_spec.model_type != TrainerSpec.BPE or any(
+                p.type == kinds.USER_DEFINED for p in proto.pieces) or any(SPACE in p.lstrip(SPACE) for p in several):
+            raise ValueError("only models that merge pairs, with spaces before words and no user-defined pieces")
+        letters = {character for character in "".join(several) if character.isalpha()}
+        others = set("".join(several)) - letters - {SPACE}
+        if any((a in letters) != (b in letters) for piece in several for a, b in pairwise(piece.lstrip(SPACE))):
             letters, others = letters | others, set()
-        if any(SPACE in piece.lstrip(SPACE) for piece in joined):
-            raise ValueError("pieces with a space after other characters are not supported")
         # Spaces with the word or signs after them, or a character that no longer piece contains.
         self.parts = re.compile(f"{SPACE}*(?:{one_of(letters)}+|{one_of(others)}+)|{SPACE}+|[^{SPACE}]")
-        self.known = Remembered(self.merge)
+        # The parts are normalised already.
+        proto.normalizer_spec.CopyFrom(NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False))
+        self.library = SentencePieceProcessor(model_proto=proto.SerializeToString())
+        byte = [int(p.piece[1:-1], 16) if p.type == kinds.BYTE else -1 for p in proto.pieces]
+        self.unknown = None if max(byte) >= 0 else next(i for i, p in enumerate(proto.pieces) if p.type == kinds.UNKNOWN)
+        self.lengths = np.array([len(p.piece) if p.type == kinds.NORMAL else b < 0xC0 for p, b in zip(proto.pieces, byte)])
+        self.continues = np.array([b & 0xC0 == 0x80 and b > 0 for b in byte])
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The text to cut into pieces, and where its characters come from in the original."""
@@ -157,79 +123,29 @@ class PieceEncoder:
             new, places = SPACE + new, np.concatenate([[begin], places])
         return new, places
 
-    def merge(self, part: str) -> bytes:
-        """Tokens of one part: the best pair of neighbours is joined first, the left one of equals."""
-        pieces = self._joined_in_order(part) if len(part) > LONGEST_REMEMBERED else list(part)
-        costs = [self.costs.get(a + b, NEVER) for a, b in pairwise(pieces)]
-        while costs and (least := min(costs)) < NEVER:
-            at = costs.index(least)
-            pieces[at:at + 2] = [pieces[at] + pieces[at + 1]]
-            del costs[at]
-            if at:
-                costs[at - 1] = self.costs.get(pieces[at - 1] + pieces[at], NEVER)
-            if at < len(costs):
-                costs[at] = self.costs.get(pieces[at] + pieces[at + 1], NEVER)
-        return b"".join([self.tokens.get(piece) or self._unknown(piece) for piece in pieces])
-
-    def _joined_in_order(self, part: str) -> list[str]:
-        """The same for long parts: a queue of pairs instead of a search for the best one."""
-        pieces = list(part)
-        after, before = list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
-        waiting: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(part):
-                joined = pieces[left] + pieces[right]
-                if joined in self.costs:
-                    heapq.heappush(waiting, (self.costs[joined], left, right, joined))
-
-        for at in range(len(part) - 1):
-            propose(at, at + 1)
-        while waiting:
-            _, left, right, joined = heapq.heappop(waiting)
-            # Either may have been joined with another since.
-            if pieces[left] and after[left] == right and pieces[left] + pieces[right] == joined:
-                pieces[left], pieces[right] = joined, ""
-                after[left] = after[right]
-                if after[left] < len(part):
-                    before[after[left]] = left
-                propose(before[left], left)
-                propose(left, after[left])
-        return [piece for piece in pieces if piece]
-
-    def _unknown(self, character: str) -> bytes:
-        """The bytes of a character that the model lacks, the last of which covers it."""
-        ids = [self.bytes[byte] for byte in character.encode()] if self.bytes else [self.unknown]
-        return b"".join([*(token(i, 0) for i in ids[:-1]), token(ids[-1], 1)])
+    def ids_of(self, parts: list[str]) -> np.ndarray:
+        new = [part for part in set(parts) if part not in self.known]
+        if self.known_chars > REMEMBERED_CHARS:
+            self.known, self.known_chars, new = {}, 0, list(set(parts))
+        if new:
+            found = self.library.encode(new, num_threads=1)
+            self.known.update((part, np.array(ids, np.int32).tobytes()) for part, ids in zip(new, found))
+            self.known_chars += sum(map(len, new))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and the bytes of the original text at which pieces begin and the last one ends."""
         new, places = self.normalise(text)
-        tokens = np.frombuffer(b"".join(map(self.known.__getitem__, self.parts.findall(new))), np.int32)
-        ids, ends = tokens[::2], np.cumsum(tokens[1::2])
-        if not self.bytes and len(ids):
+        ids = self.ids_of(self.parts.findall(new))
+        # Of several bytes that stand for a character, the last one covers it.
+        covered, continues = self.lengths[ids], self.continues[ids]
+        covered[:-1][continues[1:] & continues[:-1]] = 0
+        ends = np.cumsum(covered)
+        if self.unknown is not None and len(ids):
             # Unknown characters in a row are one piece.
             last = np.append((ids[1:] != self.unknown) | (ids[:-1] != self.unknown), True)
             ids, ends = ids[last], ends[last]
-        return ids, byte_places(text)[places[np.concatenate([[0], ends])]]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids.  Bytes that form no character become one U+FFFD each."""
-        begin = 0
-        if self.prefix or self.single_spaces:
-            # The space before the first word is not part of the text.
-            for i in ids:
-                if i not in self.control:
-                    begin += i in self.spaced
-                    if not self.single_spaces or self.surfaces[i] != b" ":
-                        break
-        if self.control.isdisjoint(ids):
-            return b"".join(map(self.surfaces.__getitem__, ids))[begin:].decode("utf-8", "one by one")
-        runs = [b"".join(map(self.surfaces.__getitem__, run)) for _, run in groupby(ids, self.control.__contains__)]
-        return "".join(run.decode("utf-8", "one by one") for run in runs)[begin:]
-
-
-codecs.register_error("one by one", lambda error: ("�", error.start + 1))
+        return ids, byte_places(text)[places[np.concatenate([[0], ends])]].astype(np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -239,28 +155,40 @@ def encoder_of(path: str) -> PieceEncoder:
         return PieceEncoder(file.read())
 
 
-def encoded(text: Column, model: str) -> Column:
-    """TOKENS of whole texts; null and empty texts have no ids and the offset 0."""
+@lru_cache(maxsize=1)
+def library_of(path: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=path)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = encoder_of(model)
-        found = [encoder.encode(text or "") for text in texts.to_pylist()]
-        return pa.StructArray.from_arrays([lists([f[0] for f in found]), lists([f[1] for f in found])], ["ids", "offsets"])
 
-    return F.arrow_udf(encode, TOKENS)(text)
+def lists(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), np.concatenate(arrays))
 
 
-def lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([*arrays, np.zeros(0, np.int32)]).astype(np.int32))
+def encoded(documents: DataFrame, model: str) -> DataFrame:
+    """The documents with TOKENS in place of ``text``; null and empty texts have no ids and
+    the offset 0."""
+    others = documents.drop("text", "tokens")
+    names = [*others.columns, "tokens"]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_of(model)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids, offsets = zip(*(encoder.encode(text.as_py() or "") for text in part.column(part.num_columns - 1)))
+                tokens = pa.StructArray.from_arrays([lists(ids), lists(offsets)], ["ids", "offsets"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], names)
+
+    return documents.select(*names[:-1], "text").mapInArrow(
+        encode, others.withColumn("tokens", F.lit(None).cast(TOKENS)).schema)
 
 
 def decoded(ids: Column, model: str) -> Column:
     """The texts that the ids stand for."""
 
     def decode(rows: pa.Array) -> pa.Array:
-        encoder = encoder_of(model)
-        return pa.array([encoder.decode(ids or []) for ids in rows.to_pylist()], pa.string())
+        library = library_of(model)
+        return pa.array((library.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in rows), pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
 
@@ -271,7 +199,7 @@ def model_path() -> str:
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of ids, and digests of the ids and of the text they stand for."""
-    documents = read(spark, root, "documents").select("doc_id", encoded(F.col("text"), model_path()).alias("tokens"))
+    documents = encoded(read(spark, root, "documents").select("doc_id", "text"), model_path())
     ids = F.col("tokens.ids")
     return documents.select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),

@@ -15,20 +15,25 @@ TEXTS = ["", " ", "   ", "Two  spaces, a\ttab\nand  a line ", "Zürich 中文 
          "Ｗｉｄｅ ﬁne é ①  ﷺ ¨", "\x01", "word" * 2000, "ab " * 3000, "中" * 500]
 
 
-def model(character_map: bool, **changes) -> bytes:
+def model(character_map: bool, byte_pieces: bool = True, **changes) -> bytes:
     with open(pieces.model_path(), "rb") as file:
         proto = ModelProto.FromString(file.read())
     if character_map:
         spec = NormalizerSpec.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
         proto.normalizer_spec.precompiled_charsmap = spec.precompiled_charsmap
+    if not byte_pieces:
+        proto.trainer_spec.byte_fallback = False
+        for piece in proto.pieces:
+            piece.type = piece.NORMAL if piece.type == piece.BYTE else piece.type
     for name, value in changes.items():
         setattr(proto.normalizer_spec, name, value)
     return proto.SerializeToString()
 
 
 @pytest.mark.parametrize("proto", [model(False), model(True), model(True, remove_extra_whitespaces=True),
-                                   model(True, remove_extra_whitespaces=True, add_dummy_prefix=False)],
-                         ids=["plain", "mapped", "single spaces", "no first space"])
+                                   model(True, remove_extra_whitespaces=True, add_dummy_prefix=False),
+                                   model(True, byte_pieces=False)],
+                         ids=["plain", "mapped", "single spaces", "no first space", "unknown characters"])
 def test_pieces_equal_those_of_the_library(proto):
     library, own, draw = SentencePieceProcessor(model_proto=proto), pieces.PieceEncoder(proto), random.Random(1)
     made_up = ["".join(draw.choices("ab éö ▁\n\tＨｅ①ﬁ가ᄀ中龘😀 　¨<s>\x00\x01ﷺ", k=draw.randrange(30))) for _ in range(500)]
@@ -38,21 +43,16 @@ def test_pieces_equal_those_of_the_library(proto):
         assert ids.tolist() == [p.id for p in expected]
         if expected:
             assert offsets.tolist() == [p.begin for p in expected] + [expected[-1].end]
-        assert own.decode(ids.tolist()) == library.decode(ids.tolist())
-
-
-def test_any_ids_are_decoded(spark):
-    library, draw = SentencePieceProcessor(model_file=pieces.model_path()), random.Random(2)
-    own = pieces.encoder_of(pieces.model_path())
-    for _ in range(2000):
-        ids = [draw.choice([draw.randrange(32000), draw.randrange(300)]) for _ in range(draw.randrange(8))]
-        assert own.decode(ids) == library.decode(ids)
+        else:
+            assert len(offsets) == 1
 
 
 def test_spans_give_the_text_back(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate([None, *TEXTS])], "doc_id long, text string")
-    found = rows.select("text", pieces.encoded(F.col("text"), pieces.model_path()).alias("t")).collect()
-    for text, tokens in found:
+    found = pieces.encoded(rows, pieces.model_path()).collect()
+    assert len(found) == len(TEXTS) + 1
+    for doc_id, tokens in found:
+        text = [None, *TEXTS][doc_id]
         spans = [(text or "").encode()[a:b] for a, b in zip(tokens.offsets, tokens.offsets[1:])]
         assert len(spans) == len(tokens.ids) and b"".join(spans) == (text or "").encode()
 
