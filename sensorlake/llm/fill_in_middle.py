@@ -89,7 +89,12 @@ def rearrange(stored: dict, first: int, second: int, form: str) -> dict:
 def column(function, kind: str, *columns: Column) -> Column:
     """Applies a Python function to each row of a batch."""
     arrow = to_arrow_type(DataType.fromDDL(kind))
-    return F.arrow_udf(lambda *arrays: pa.array(map(function, *(a.to_pylist() for a in arrays)), arrow), kind)(*columns)
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        # One row at a time is in Python's own form.
+        return pa.array((function(*(value.as_py() for value in row)) for row in zip(*arrays)), arrow)
+
+    return F.arrow_udf(apply, kind)(*columns)
 
 
 def stored(documents: DataFrame) -> DataFrame:
