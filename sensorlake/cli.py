@@ -8,6 +8,7 @@ Streaming jobs (run until stopped, or until the input is drained with
     narrow-ingest    --landing DIR --table DIR --checkpoint DIR
     topic-inspect    --source SERVERS_OR_DIR --checkpoint DIR [--topic NAME] [--sink DIR]
     replay           --source SERVERS_OR_DIR --starts DIR --target DIR --checkpoint DIR
+    rekey            --source SERVERS_OR_DIR --target SERVERS_OR_DIR --checkpoint DIR
     bronze-stream    --bronze DIR --target DIR --checkpoint DIR
     hourly-counts    --bronze DIR --target DIR --checkpoint DIR
     window-counts    --bronze DIR --target DIR --checkpoint DIR [--delay "10 minutes"]
@@ -17,6 +18,7 @@ Batch jobs::
     preview          --table DIR                     schema and 20 earliest events
     report NAME      --lake DIR --out DIR            any report, written as a new table
     backfill         --bronze DIR --target DIR --first-day D --last-day D
+    reprocess        --source SERVERS_OR_DIR --starts DIR --target DIR
     compact          --bronze DIR --target DIR
     dedup            --bronze DIR --target DIR
     latest-state     --bronze DIR --state DIR
@@ -35,11 +37,11 @@ from sensorlake.session import build_session
 def _reports() -> dict:
     from sensorlake.plans import (
         bronze_models, bronze_reports, bronze_sequences, bronze_tables, landing_reports, narrow_reports,
-        topic_reports,
+        quantile_store, rebuilds, shift_points, similar_sensors, topic_reports, training_sets,
     )
     found = {}
     for module in (bronze_reports, bronze_sequences, bronze_models, bronze_tables, landing_reports, narrow_reports,
-                   topic_reports):
+                   quantile_store, rebuilds, shift_points, similar_sensors, topic_reports, training_sets):
         for name in dir(module):
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
@@ -78,6 +80,14 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--max-offsets-per-trigger", type=int)
     s.add_argument("--sink")
     job("replay", "source", "starts", "target", "checkpoint").add_argument("--source-format", default="kafka")
+    s = job("rekey", "source", "target", "checkpoint")
+    s.add_argument("--source-format", default="kafka")
+    s.add_argument("--target-format", default="kafka")
+    s.add_argument("--topic", default="sensor_feed")
+    s.add_argument("--target-topic", default="sensor_feed_by_sensor")
+    s.add_argument("--partitions", type=int, default=3)
+    s.add_argument("--max-offsets-per-trigger", type=int)
+    job("reprocess", "source", "starts", "target").add_argument("--source-format", default="kafka")
     job("bronze-stream", "bronze", "target", "checkpoint")
     job("hourly-counts", "bronze", "target", "checkpoint")
     job("window-counts", "bronze", "target", "checkpoint").add_argument("--delay", default="10 minutes")
@@ -96,6 +106,7 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"sensorlake-{args.command}")
     from sensorlake.plans import bronze_tables as BT
+    from sensorlake.plans.rebuilds import reprocess_silver
     from sensorlake.sinks import tables as sink
     from sensorlake.sources.tables import table_scan
     from sensorlake.streaming import downstream, ingest
@@ -119,6 +130,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "replay":
         queries = [ingest.run_replay(spark, args.source, table_scan(spark, args.starts), args.target, args.checkpoint,
                                      args.source_format, fmt, trigger)]
+    elif args.command == "rekey":
+        queries = [ingest.run_rekey(spark, args.source, args.target, args.checkpoint, args.topic, args.target_topic,
+                                    args.partitions, args.source_format, args.target_format, trigger,
+                                    args.max_offsets_per_trigger)]
+    elif args.command == "reprocess":
+        reprocess_silver(spark, args.source, table_scan(spark, args.starts), args.target, args.source_format, fmt)
     elif args.command == "bronze-stream":
         queries = [downstream.run_bronze_as_stream(spark, args.bronze, args.target, args.checkpoint, fmt, trigger)]
     elif args.command == "hourly-counts":

@@ -67,6 +67,13 @@ def consumed_versions(lines: DataFrame) -> DataFrame:
     return visible.join(first, ["path", "modified"], "left_semi")
 
 
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """Lines of every visible path in its latest-modified version."""
+    visible = lines.where(~is_hidden_name(F.col("path")))
+    last = visible.groupBy("path").agg(F.max("modified").alias("modified"))
+    return visible.join(last, ["path", "modified"], "left_semi")
+
+
 def _piece(element: Column, record: Column, is_record: bool) -> Column:
     return F.struct(element.alias("element"), record.alias("record"),
                     F.lit(is_record).alias("is_record"))
@@ -135,14 +142,15 @@ def landing_records(lines: DataFrame) -> DataFrame:
     return wide_fields(split_records(lines))
 
 
-def curate(records: DataFrame) -> DataFrame:
-    """Accepted records -> Curated rows (Bronze/Silver schema).
+def curate(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted records -> Curated rows (Bronze/Silver schema), after the columns that say
+    where each record comes from, if ``keep`` names any.
 
     ``ingest_time`` is the processing time, one value per micro-batch; ``day`` is the
     event's day, not the arrival's.
     """
     return (records.where(F.col("outcome") == ACCEPTED)
-            .select("sensor_id", "temperature", "humidity",
+            .select(*keep, "sensor_id", "temperature", "humidity",
                     F.col("event_time_ts").alias("event_time"),
                     ingest_stamp().alias("ingest_time"),
                     event_day(F.col("event_time_ts")).alias("day")))

@@ -34,9 +34,11 @@ CHUNK_ROWS = 1_000_000
 # Rows are counted in cells of the order column before slices are cut.
 CELL_SECONDS = 60
 CELL_NUMBERS = 0.001
+# Whole numbers are unique in a key, so a cell of this share of a slice holds no more of it.
+CELLS_PER_CHUNK = 16
 
 
-def _cell(c: Column, data_type) -> Column:
+def _cell(c: Column, data_type, chunk_rows: int = CHUNK_ROWS) -> Column:
     """Number of a small fixed stretch of the order column, rising with it."""
     name = data_type.simpleString()
     if name.startswith("timestamp"):
@@ -47,7 +49,7 @@ def _cell(c: Column, data_type) -> Column:
         number = c.cast("double")
         cell = F.when(F.isnan(number), F.lit(2 ** 63 - 1)).otherwise(F.floor(number / CELL_NUMBERS))
     else:
-        cell = F.floor(c / 64)
+        cell = F.floor(c / max(1, chunk_rows // CELLS_PER_CHUNK))
     return F.coalesce(cell, F.lit(-2 ** 63))
 
 
@@ -58,7 +60,7 @@ def slices(packed: DataFrame, order_col: str, chunk_rows: int = CHUNK_ROWS) -> D
     passes the next multiple of ``chunk_rows``.  A slice so holds at most that many rows
     and one cell more, wherever the values lie.
     """
-    cells = packed.groupBy(KEY, _cell(F.col(order_col), packed.schema[order_col].dataType).alias("_cell")).agg(
+    cells = packed.groupBy(KEY, _cell(F.col(order_col), packed.schema[order_col].dataType, chunk_rows).alias("_cell")).agg(
         F.count("*").alias("_n"))
     heavy = packed.groupBy(KEY).agg(F.count("*").alias("_rows")).where(F.col("_rows") > chunk_rows)
     before = Window.partitionBy(KEY).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,7 +76,7 @@ def _split(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None,
         return None, packed.withColumn(CHUNK, chunk)
     # No broadcast hint: adaptive execution broadcasts the slices once it has measured
     # them small, and otherwise joins by key, splitting skewed partitions.
-    placed = packed.withColumn("_cell", _cell(F.col(order_col), df.schema[order_col].dataType))
+    placed = packed.withColumn("_cell", _cell(F.col(order_col), df.schema[order_col].dataType, chunk_rows))
     joined = placed.join(slices(packed, order_col, chunk_rows), [KEY, "_cell"], "left").drop("_cell")
     light = joined.where(F.col(CHUNK).isNull()).withColumn(CHUNK, F.lit(0).cast("long"))
     return light, joined.where(F.col(CHUNK).isNotNull())
@@ -142,21 +144,34 @@ def with_running_total(df: DataFrame, keys: list[str], order_col: str, chunk: Co
                        value_col: str, out_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows of the key up to and
     including this one, in ``order_col`` order."""
+    return _with_running(df, keys, order_col, chunk, value_col, out_col, chunk_rows, F.sum,
+                         lambda own, before: own + F.coalesce(before, F.lit(0)))
+
+
+def with_running_max(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None,
+                     value_col: str, out_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Adds ``out_col``: the largest ``value_col`` up to and including this row; NULL
+    before the first value."""
+    return _with_running(df, keys, order_col, chunk, value_col, out_col, chunk_rows, F.max, F.greatest)
+
+
+def _with_running(df, keys, order_col, chunk, value_col, out_col, chunk_rows, total, combine) -> DataFrame:
+    """``total`` aggregates rows, ``combine`` adds the result for all earlier slices."""
     cols = list(df.columns)
 
     def local(rows):
         upto = _window(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumn("_local", F.sum(value_col).over(upto))
+        return rows.withColumn("_local", total(value_col).over(upto))
 
     def plain(rows):
         return rows.select(*[F.col(c) for c in cols], F.col("_local").alias(out_col))
 
     def chunked(rows):
-        totals = rows.groupBy(KEY, CHUNK).agg(F.sum(value_col).alias("_chunk_total"))
+        totals = rows.groupBy(KEY, CHUNK).agg(total(value_col).alias("_chunk_total"))
         earlier = _chunks().rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(KEY, CHUNK, F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).alias("_offset"))
+        offsets = totals.select(KEY, CHUNK, total("_chunk_total").over(earlier).alias("_offset"))
         joined = rows.join(offsets, [KEY, CHUNK], "left")
-        return joined.select(*[F.col(c) for c in cols], (F.col("_local") + F.col("_offset")).alias(out_col))
+        return joined.select(*[F.col(c) for c in cols], combine(F.col("_local"), F.col("_offset")).alias(out_col))
 
     return _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked)
 
@@ -239,3 +254,56 @@ def with_runs(df: DataFrame, keys: list[str], order_col: str, chunk: Column | No
         return joined.select(*[F.col(c) for c in cols], *prev, number.alias(out_col))
 
     return _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked)
+
+
+def with_floored_sums(df: DataFrame, keys: list[str], order_col: str, chunk: Column | None, values: list[str],
+                      chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Running sums that never fall below 0, as used to detect lasting changes.
+
+    Adds for each value column ``<value>_sum``, ``<value>_before`` (the sum before this
+    row) and, where the sum is above 0, ``<value>_since`` (the first row after it was last
+    0).  Such a sum is the plain running total less its lowest point so far, which is at
+    most 0; both can be put together from slices of a key.
+    """
+    cols = list(df.columns)
+
+    def local(rows):
+        w = _window(order_col)
+        upto, before = (w.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+        rows = rows.select("*", F.lead(order_col).over(w).alias("_next"), F.row_number().over(w).alias("_n"),
+                           *[F.sum(v).over(upto).alias(f"_total_{v}") for v in values])
+        # The latest of equally low points is where the sum was 0 last.
+        low = {v: F.struct(F.col(f"_total_{v}").alias("total"), -F.col("_n"), F.col("_next").alias("next")) for v in values}
+        return rows.select("*", *[F.min(low[v]).over(upto).alias(f"_low_{v}") for v in values],
+                           *[F.min(low[v]).over(before).alias(f"_low_before_{v}") for v in values])
+
+    def added(v: str, first: Column, offset: Column, earlier: Column) -> list[Column]:
+        """``offset`` is the total before the slice, ``earlier`` the lowest point there."""
+        total, low, zero = F.col(f"_total_{v}") + offset, F.col(f"_low_{v}"), F.lit(0)
+        before = total - F.col(v) - F.least(zero, earlier["total"], F.col(f"_low_before_{v}")["total"] + offset)
+        since = F.when(low["total"] + offset <= F.least(zero, earlier["total"]), low["next"]).when(
+            earlier["total"] <= 0, earlier["next"]).otherwise(first)
+        summed = total - F.least(zero, earlier["total"], low["total"] + offset)
+        return [summed.alias(f"{v}_sum"), before.alias(f"{v}_before"), F.when(summed > 0, since).alias(f"{v}_since")]
+
+    def plain(rows):
+        first = F.first(order_col).over(_window(order_col))
+        nothing = F.lit(None).cast(f"struct<total: long, next: {df.schema[order_col].dataType.simpleString()}>")
+        return rows.select(*cols, *[c for v in values for c in added(v, first, F.lit(0), nothing)])
+
+    def chunked(rows):
+        earlier = _chunks().rowsBetween(Window.unboundedPreceding, -1)
+        slices_ = rows.groupBy(KEY, CHUNK).agg(F.min(order_col).alias("_first"), *[c for v in values for c in (
+            F.sum(v).alias(f"_sum_{v}"), F.min(f"_low_{v}").alias(f"_lowest_{v}"))])
+        slices_ = slices_.select("*", F.lead("_first").over(_chunks()).alias("_following"),
+                                 F.first("_first").over(_chunks()).alias("_start"),
+                                 *[F.coalesce(F.sum(f"_sum_{v}").over(earlier), F.lit(0)).alias(f"_offset_{v}") for v in values])
+        point = {v: F.struct((F.col(f"_lowest_{v}")["total"] + F.col(f"_offset_{v}")).alias("total"), -F.col(CHUNK),
+                             F.coalesce(F.col(f"_lowest_{v}")["next"], F.col("_following")).alias("next")) for v in values}
+        slices_ = slices_.select(KEY, CHUNK, "_start", *[c for v in values for c in (
+            F.col(f"_offset_{v}"), F.min(point[v]).over(earlier).alias(f"_earlier_{v}"))])
+        joined = rows.join(slices_, [KEY, CHUNK])
+        return joined.select(*cols, *[c for v in values for c in added(
+            v, F.col("_start"), F.col(f"_offset_{v}"), F.col(f"_earlier_{v}"))])
+
+    return _scan(df, keys, order_col, chunk, chunk_rows, local, plain, chunked)

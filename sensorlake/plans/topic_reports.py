@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.text import decode_bytes
 from sensorlake.functions.time import event_day, seconds_between
 from sensorlake.operators import records as R
-from sensorlake.operators.sequence import islands, with_previous
+from sensorlake.operators.sequence import islands, with_previous, with_running_max
 from sensorlake.plans.common import lake
 from sensorlake.plans.landing_reports import consumed_records
 from sensorlake.session import fresh_dir
@@ -218,6 +218,26 @@ def unread_topic_ranges(spark: SparkSession, root: str) -> DataFrame:
     return unread_ranges_report(_topic(spark, root), lake(spark, root, SILVER_BATCHES))
 
 
+def backlog_report(envelope: DataFrame, batches: DataFrame) -> DataFrame:
+    """Offsets do not rise with time, so the newest record known when a batch began is the
+    largest offset among all earlier ones.  Records and batch starts of equal time fall
+    together before the running maximum is taken."""
+    place = ["topic", "partition"]
+    moments = envelope.select(*place, F.col("timestamp").alias("started"), "offset").unionByName(
+        batches.select(*place, "started", F.lit(None).cast("long").alias("offset"))).groupBy(*place, "started").agg(
+        F.max("offset").alias("_held"))
+    known = with_running_max(moments, place, "started", None, "_held", "newest_offset").drop("_held")
+    behind = F.greatest(F.col("newest_offset") + 1 - F.col("until_offset"), F.lit(0))
+    return batches.join(known, [*place, "started"]).select(
+        "batch_id", *place, "started", (F.col("until_offset") - F.col("from_offset")).alias("read_offsets"),
+        "newest_offset", behind.cast("long").alias("backlog_offsets"))
+
+
+def silver_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """How many offsets the Silver job was behind the topic in each micro-batch."""
+    return backlog_report(_topic(spark, root), lake(spark, root, SILVER_BATCHES))
+
+
 def first_received(envelope: DataFrame) -> DataFrame:
     """One row per (sensor_id, event_time) from the accepted topic records: the
     record with the smallest (timestamp, partition, offset) wins.  A ``min_by``

@@ -28,6 +28,11 @@ CURATED = StructType([
     StructField("day", DateType()),
 ])
 
+# Silver rows reread from the topic, and Bronze rows rebuilt from files, with their origin.
+REPROCESSED = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),
+                          StructField("offset", LongType()), *CURATED.fields])
+REBUILT = StructType([StructField("path", StringType()), *CURATED.fields])
+
 # The round-trip table: Curated without ingest_time.
 SMOKE = StructType([f for f in CURATED.fields if f.name != "ingest_time"])
 

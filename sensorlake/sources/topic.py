@@ -61,6 +61,22 @@ def replay_options(starts: DataFrame) -> dict[str, str]:
     return {"assign": json.dumps(assigned), "startingOffsets": json.dumps(offsets)}
 
 
+def replay_table(spark: SparkSession, location: str, starts: DataFrame, fmt: str = "kafka") -> DataFrame:
+    """The same envelopes as :func:`replay_stream`, up to the present end of the topic."""
+    if fmt == "kafka":
+        return (spark.read.format("kafka").option("kafka.bootstrap.servers", location)
+                .options(**replay_options(starts)).load())
+    return from_starts(spark.read.format(fmt).schema(schemas.ENVELOPE).load(location), starts)
+
+
+def from_starts(envelopes: DataFrame, starts: DataFrame) -> DataFrame:
+    """``starts`` has a row for each topic partition, so it may be broadcast at any size of
+    the topic."""
+    bounds = F.broadcast(starts.select("topic", "partition", F.col("start_offset").alias("_start")))
+    keep = (F.col("_start") == EARLIEST) | (F.col("offset") >= F.col("_start"))
+    return envelopes.join(bounds, ["topic", "partition"]).where(keep).drop("_start")
+
+
 def replay_stream(spark: SparkSession, location: str, starts: DataFrame, fmt: str = "kafka",
                   fail_on_data_loss: bool = True) -> DataFrame:
     """Envelopes from each listed partition's start offset (inclusive; -2 for the
@@ -68,7 +84,4 @@ def replay_stream(spark: SparkSession, location: str, starts: DataFrame, fmt: st
     if fmt == "kafka":
         return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", location)
                 .options(**replay_options(starts)).option("failOnDataLoss", str(fail_on_data_loss).lower()).load())
-    stream = topic_stream(spark, location, None, fmt)
-    bounds = F.broadcast(starts.select("topic", "partition", F.col("start_offset").alias("_start")))
-    keep = (F.col("_start") == EARLIEST) | (F.col("offset") >= F.col("_start"))
-    return stream.join(bounds, ["topic", "partition"]).where(keep).drop("_start")
+    return from_starts(topic_stream(spark, location, None, fmt), starts)
