@@ -27,7 +27,7 @@ from sensorlake.llm.tables import read
 SPACE = "▁"
 # ids, and one offset more than ids: piece i covers the bytes from offsets[i] to offsets[i + 1].
 TOKENS = "struct<ids: array<int>, offsets: array<int>>"
-REMEMBERED_CHARS = 4_000_000
+REMEMBERED_CHARS = 2_000_000
 ROWS_AT_ONCE = 500
 
 
