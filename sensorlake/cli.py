@@ -12,6 +12,7 @@ Streaming jobs (run until stopped, or until the input is drained with
     bronze-stream    --bronze DIR --target DIR --checkpoint DIR
     hourly-counts    --bronze DIR --target DIR --checkpoint DIR
     window-counts    --bronze DIR --target DIR --checkpoint DIR [--delay "10 minutes"]
+    silence-alerts   --bronze DIR --target DIR --checkpoint DIR
 
 Batch jobs::
 
@@ -91,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     job("bronze-stream", "bronze", "target", "checkpoint")
     job("hourly-counts", "bronze", "target", "checkpoint")
     job("window-counts", "bronze", "target", "checkpoint").add_argument("--delay", default="10 minutes")
+    job("silence-alerts", "bronze", "target", "checkpoint")
     job("preview", "table")
     s = job("report", "lake", "out")
     s.add_argument("name")
@@ -110,6 +112,7 @@ def main(argv: list[str] | None = None) -> None:
     from sensorlake.sinks import tables as sink
     from sensorlake.sources.tables import table_scan
     from sensorlake.streaming import downstream, ingest
+    from sensorlake.streaming.alerts import run_silence_alerts
     from sensorlake.streaming.control import finish
 
     fmt, trigger, per = args.format, args.trigger, args.max_files_per_trigger
@@ -144,6 +147,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "window-counts":
         queries = [downstream.run_stream_window_watermark(spark, args.bronze, args.target, args.checkpoint, fmt,
                                                           trigger, delay=args.delay)]
+    elif args.command == "silence-alerts":
+        queries = [run_silence_alerts(spark, args.bronze, args.target, args.checkpoint, fmt, trigger)]
     elif args.command == "preview":
         BT.preview_table(spark, args.table, fmt)
     elif args.command == "report":
