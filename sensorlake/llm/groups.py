@@ -3,60 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
+from random import Random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import keep
 
 
-# The last bits of a key tell which sketch was added last.
-PLACES = 16
+# Keys of a node in each round.  With 12 sketches and a chance of one half for each to be
+# shared, two nodes have one of these pairs in common in 99 of 100 cases.
+KEYS = 16
+# Unlike nodes under a key are compared one after the other if there are no more than these.
+FEW = 8
 
 
-def _placed(key: Column, at: Column) -> Column:
-    return F.shiftleft(key, 4).bitwiseOR(at.cast("long"))
+def sketch_keys(nodes: DataFrame, sketches: int, together: int = 1) -> DataFrame:
+    """(key, node) for (node, sketches): at most KEYS keys a node, each made of ``together``
+    of its sketches.  The more they hold, the fewer unlike nodes share one."""
+    chosen = list(combinations(range(sketches), together))
+    if len(chosen) > KEYS:
+        chosen = Random(together).sample(chosen, KEYS)
+    parts = F.array(*[F.xxhash64(F.lit(together), F.lit(at), *[F.get("sketches", F.lit(i)) for i in places])
+                      for at, places in enumerate(chosen)])
+    return nodes.select(F.explode(parts).alias("key"), "node")
 
 
-def sketch_keys(nodes: DataFrame) -> DataFrame:
-    """(key, node) for each of the up to PLACES sketches of (node, sketches)."""
-    return nodes.select("node", F.posexplode("sketches").alias("at", "sketch")).select(
-        _placed(F.xxhash64("at", "sketch"), F.col("at")).alias("key"), "node")
+def linked(nodes: DataFrame, sketches: int, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) between similar ones of the nodes (node, sketches) that share a key.
 
-
-def narrower_keys(rest: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The keys of ``rest``, each joined with every later sketch of its node.
-
-    Two nodes thus meet once under each set of sketches they share, the full set too,
-    whatever other nodes share a part of it; and the keys come to an end.
-    """
-    last = F.col("key").bitwiseAND(F.lit(PLACES - 1))
-    return rest.distinct().join(nodes, "node").select("node", "key", F.posexplode("sketches").alias("at", "sketch")).where(
-        F.col("at") > last).select(_placed(F.xxhash64("key", "sketch", "at"), F.col("at")).alias("key"), "node")
-
-
-def linked(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
-           refine: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Links (a, b) between similar nodes that share a key.
-
-    ``members`` has a row (key, node) for each key of a node.  Within a key every node is
-    compared with the least one only, so a key shared by n nodes costs n comparisons.
-    ``similar`` keeps the similar ones of the pairs (a, b) given to it.  Nodes that are
-    not similar to the least one are compared among themselves in the next round, under
-    the narrower keys that ``refine(rest, round)`` gives them, until none share a key.
+    Within a key every node is compared with the least one only, so a key shared by n nodes
+    costs n comparisons.  ``similar`` keeps the similar ones of the pairs (a, b) given to
+    it, and gets each pair once.  Nodes that are not similar to the least one are compared
+    among themselves in the next round: few of them under the same key, and many under
+    stricter keys, until none share a key.
     """
-    links, turn = None, 0
+    links = compared = None
+    members, together = sketch_keys(nodes, sketches), 1
     while True:
         least = members.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
         shared = keep(members.join(least.select("key", "a"), "key").where(F.col("node") != F.col("a"))
                       .select("key", "a", F.col("node").alias("b")), "shared")
-        if shared.isEmpty():
-            break
-        found = keep(similar(shared.select("a", "b").distinct()), "links")
-        links = found if links is None else links.unionByName(found)
-        turn += 1
-        members = refine(shared.join(found, ["a", "b"], "left_anti").select("key", F.col("b").alias("node")), turn)
-    return links if links is not None else shared.select("a", "b")
+        if links is not None and shared.isEmpty():
+            return links
+        pairs = shared.select("a", "b").distinct()
+        new = keep(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        found = keep(similar(new), "links")
+        links, compared = (found, new) if links is None else (links.unionByName(found), compared.unionByName(new))
+        unlike = keep(shared.join(links, ["a", "b"], "left_anti").select("key", F.col("b").alias("node")), "unlike")
+        left = unlike.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        together += 1
+        many = F.col("n") > (FEW if together <= sketches else float("inf"))
+        members = unlike.join(left.where(~many), "key", "left_semi")
+        if together <= sketches:
+            crowded = unlike.join(left.where(many), "key", "left_semi").select("node").distinct()
+            members = members.unionByName(sketch_keys(nodes.join(crowded, "node", "left_semi"), sketches, together))
 
 
 def connected(links: DataFrame) -> DataFrame:
