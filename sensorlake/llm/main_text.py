@@ -19,19 +19,27 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.tables import read
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"<]*"|'[^'<]*')*+)>""", re.S)
+# A tag ends before the next one begins, so that broken pages are read in one go, too.  Only
+# a quoted value may hold a "<"; a quote without a partner is a character like others.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)
+    ((?:[^<>"']|"[^"<]*"|'[^'<]*'|"[^"]*"(?=[\s/>])|'[^']*'(?=[\s/>])|["'])*+)>""", re.S | re.X)
+# <svg/> is empty, but the slash in <a href=/> belongs to the value.
+EMPTY = re.compile(r"""(?:^|[\s"'])/\s*$""")
 BLOCK_TAGS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table
     tbody td tfoot th thead title tr ul""".split())
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 # Their content is not text of the page.
 OPAQUE_TAGS = set("script style noscript template textarea iframe object svg math canvas audio video select title".split())
+# Without an end tag they go on to the end of the page.
+CODE_TAGS = {"script", "style"}
 BOILERPLATE_TAGS = set("nav footer aside form dialog menu button head".split())
 ARTICLE_TAGS = {"article", "main"}
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|signup|social|"
-    r"sponsored|subscribe|widget)(?=$|[\s_-])", re.I)
+# Parts of class names, unless the first part says that the name only describes the page.
+BOILERPLATE_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
+    cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo related replies share sharing
+    sidebar signup social sponsored subscribe widget""".split())
+DESCRIBING = set("has no is with without hide show".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 STOP_WORDS = set("""
     a an and are as at be by for from in is it of on or that the this to was with
@@ -45,6 +53,11 @@ STOP_SHARE = 0.1
 LINK_SHARE = 0.5
 
 
+def is_boilerplate_name(name: str) -> bool:
+    parts = name.lower().replace("_", "-").split("-")
+    return parts[0] not in DESCRIBING and not BOILERPLATE_WORDS.isdisjoint(parts)
+
+
 @dataclass
 class Block:
     text: str
@@ -80,7 +93,7 @@ class Page:
     def open(self, tag: str, attributes: str) -> None:
         names = " ".join("".join(found) for found in NAMES.findall(attributes))
         useless = tag in BOILERPLATE_TAGS or tag == "header" and not self.articles or (
-            tag not in ("html", "body", *ARTICLE_TAGS) and bool(BOILERPLATE_NAME.search(names)))
+            tag not in ("html", "body", *ARTICLE_TAGS) and any(map(is_boilerplate_name, names.split())))
         article = tag in ARTICLE_TAGS
         self.stack.append((tag, useless, article))
         self.names[tag] += 1
@@ -101,9 +114,10 @@ class Page:
                 self.articles -= article
 
 
-def blocks(page: str) -> list[Block]:
-    """The blocks of text of a page, in order, without scripts, styles and comments."""
-    state, at = Page(), 0
+def blocks(page: str, named: bool = True) -> list[Block]:
+    """The blocks of text of a page, in order, without scripts, styles and comments.
+    ``named`` tells whether class names count."""
+    state, at, endless = Page(), 0, set()
     while found := TAG.search(page, at):
         state.add(page[at:found.start()])
         at = found.end()
@@ -116,13 +130,20 @@ def blocks(page: str) -> list[Block]:
             state.add(" ")
         if closes:
             state.close(tag)
+        elif EMPTY.search(found[3]):
+            continue
         elif tag in OPAQUE_TAGS:
-            end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = None if tag in endless else re.compile(f"</{tag}[^<>]*>", re.I).search(page, at)
+            if end:
+                at = end.end()
+            elif tag in CODE_TAGS:
+                at = len(page)
+            else:
+                endless.add(tag)
         elif tag not in VOID_TAGS:
             if tag in ("p", "li", "option") and state.stack and state.stack[-1][0] == tag:
                 state.close(tag)
-            state.open(tag, found[3])
+            state.open(tag, found[3] if named else "")
     state.add(page[at:])
     state.end_block()
     return state.blocks
@@ -172,6 +193,9 @@ def second_pass(found: list[Block], labels: list[bool | None]) -> list[bool]:
 def main_text(page: str) -> str:
     """The main text: its blocks in page order, joined by blank lines."""
     found = blocks(page)
+    if any(b.article for b in found) and all(b.boilerplate for b in found):
+        # An article, but nothing outside menus and adverts: the names mean something else.
+        found = blocks(page, named=False)
     kept = second_pass(found, [first_pass(b) for b in found])
     return "\n\n".join(b.text for b, good in zip(found, kept) if good)
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,27 @@ def test_menus_with_many_open_tags_end():
     assert main_text.main_text(f"<nav>{'<tr><td>entry' * 150}</nav><p>{article}</p>") == article
 
 
+ARTICLE = "This is the text of the article, and it is long enough to be told from a menu of the page."
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><p>{}</p><div class="left-sidebar">Links</div></div>',
+    '<body class="no-sidebar"><article><p>{}</p></article></body>',
+    '<div class="sidebar"><main><p>{}</p></main></div>',
+    '<svg width="1" /><p>{}</p>', "<iframe src='x'><p>{}</p>", "<template><p>{}</p>", "<a name='top'/><p>{}</p>",
+    '<p title="a < b > c">{}</p>', "<p title='it's>{}</p>", '<p>{}</p><script>let x = "',
+])
+def test_articles_on_unusual_pages(page):
+    assert main_text.main_text(page.format(ARTICLE)) == ARTICLE
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<a "', "<!", "</svg", "<svg>", "<p class=x ", "<!--", "<div>", "&", "<svg></svg "])
+def test_broken_pages_take_no_longer_than_others(part):
+    start = time.perf_counter()
+    main_text.main_text(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 10
+
+
 def test_main_text_of_a_page():
     assert main_text.main_text(PAGE) == (
         "A title\n\nIt was the best of times, it was the worst of times, and so on & on for the reader. End\n\nShort.")
