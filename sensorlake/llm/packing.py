@@ -31,8 +31,9 @@ END_OF_DOCUMENT = 2
 TOKEN_BYTES = 4
 # Unfinished sequences of so many partitions are joined in one task, 16 kB each.
 PARTITIONS_JOINED = 1000
-CACHED_WORDS = 400_000
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
+CACHED_CHARS = 3_000_000
+# Ids of documents are text on the way, as pandas would round large numbers beside null ones.
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class WordEncoder:
@@ -46,12 +47,13 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     def encode(self, text: str) -> bytes:
         words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
         new = [word for word in set(words) if word not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(set(words))
+        if self.known_chars > CACHED_CHARS:
+            self.known, self.known_chars, new = {}, 0, list(set(words))
         if new:
             self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
@@ -62,6 +64,7 @@ class WordEncoder:
         ids = np.array(encoded.ids, "<u4").tobytes()
         word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
         first = TOKEN_BYTES * np.searchsorted([start for start, _ in encoded.offsets], word_starts)
+        self.known_chars += int(word_starts[-1])
         self.known.update(zip(words, (ids[a:b] for a, b in pairwise(first.tolist()))))
 
 
@@ -75,7 +78,7 @@ class Piece:
     """A stretch of one document's tokens."""
     __slots__ = ("doc_id", "start", "ids", "doc_tokens")
 
-    def __init__(self, doc_id: int, start: int, ids: bytes, doc_tokens: int):
+    def __init__(self, doc_id: str | None, start: int, ids: bytes, doc_tokens: int):
         self.doc_id, self.start, self.ids, self.doc_tokens = doc_id, start, ids, doc_tokens
 
     def __len__(self) -> int:
@@ -139,7 +142,7 @@ def _rows(window: Window, sequence_id: int, with_ids: bool) -> Iterator[tuple]:
         offset += len(p)
 
 
-def _frames(rows: Iterable[tuple], columns: list[str], size: int = 10_000) -> Iterator[pd.DataFrame]:
+def _frames(rows: Iterable[tuple], columns: list[str], size: int = 1_000) -> Iterator[pd.DataFrame]:
     batch = []
     for row in rows:
         batch.append(row)
@@ -183,11 +186,12 @@ def pack(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, open
         rows = [row for n, window in enumerate(join(rest, size)) for row in _rows(window, first + n, with_ids)]
         return pd.DataFrame(rows, columns=columns)
 
-    packed = keep(documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    packed = keep(documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(
         in_partition, f"{PIECES}, unfinished boolean"), "packed")
     group = F.shiftright("sequence_id", 32) / PARTITIONS_JOINED
     rest = packed.where("unfinished").drop("unfinished").groupBy(group.cast("long")).applyInPandas(across_partitions, PIECES)
-    return packed.where("not unfinished").drop("unfinished").unionByName(rest)
+    return packed.where("not unfinished").drop("unfinished").unionByName(rest).withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def tokenizer_path() -> str:
