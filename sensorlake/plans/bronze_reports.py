@@ -343,14 +343,17 @@ def ingest_batch_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_report(bronze: DataFrame, fraction: float = 0.01, seed: int = 20250301) -> DataFrame:
-    return bronze.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Rows of a table read from Parquet files, drawn by a hash of the seed and their place
+    in their file."""
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index"), F.lit(1_000_000))
+    return bronze.where(drawn < round(fraction * 1_000_000))
 
 
 def sample_readings_per_day(spark: SparkSession, root: str) -> DataFrame:
     """A seeded Bernoulli sample: each row kept independently with probability 1%.
 
-    Spark draws per partition from the seed, so the same input files and seed give
-    the same sample; every day is sampled at the same rate.
+    The same input files and seed give the same sample, however Spark splits the files;
+    every day is sampled at the same rate.
     """
     return sample_report(_bronze(spark, root))
 

@@ -99,3 +99,14 @@ def test_sample_is_seeded_and_within_bounds(spark, bronze):
     source = collections.Counter(repr(tuple(r)) for r in B._bronze(spark, root).collect())
     for key, c in collections.Counter(repr(tuple(r)) for r in first).items():
         assert source[key] >= c
+
+
+def test_sample_does_not_depend_on_file_splits(spark, workdir):
+    spark.read.parquet(f"{lake('sf0.01')}/bronze_readings.parquet").coalesce(1).write.option(
+        "parquet.block.size", 65536).parquet(f"{workdir}/bronze_readings.parquet")
+    samples = []
+    for size in ("100k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(repr, B.sample_readings_per_day(spark, workdir).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] and 200 < len(samples[0]) < 380
