@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake import schemas
 from sensorlake.operators.ranking import exact_median, top_k
 from sensorlake.operators.sequence import islands, with_last_known, with_previous, with_running_total, with_runs
+from sensorlake.plans import bronze_reports
 
 
 def _rows(seed, n=400):
@@ -131,3 +133,9 @@ def test_slices_hold_few_rows_wherever_the_values_lie(spark):
         slices(packed, "t", 500), [KEY, "_cell"])
     sizes = [r["count"] for r in placed.groupBy(CHUNK).count().collect()]
     assert sum(sizes) == 5000 and max(sizes) <= 510
+
+
+def test_sliding_windows_spread_sums_not_readings(spark):
+    report = bronze_reports.sliding_window_report(spark.createDataFrame([], schemas.CURATED))
+    plan = report._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Expand") < plan.rindex("Aggregate")
