@@ -12,6 +12,7 @@ from sensorlake import schemas
 from sensorlake.operators import records as R
 from sensorlake.plans.landing_reports import quarantine_of
 from sensorlake.sinks.tables import read_back
+from sensorlake.session import configure
 from sensorlake.streaming import downstream, ingest
 from sensorlake.streaming.control import finish
 
@@ -269,3 +270,18 @@ def test_replay_reads_all_topics_with_a_start(spark, workdir):
     assert {r["topic"]: r["count"] for r in counts} == {"a": 2, "b": 5}
     options = {k: json.loads(v) for k, v in replay_options(starts).items()}
     assert options == {"assign": {"a": [0], "b": [0]}, "startingOffsets": {"a": {"0": 3}, "b": {"0": -2}}}
+
+
+def test_many_files_are_listed_in_few_tasks(spark, workdir):
+    configure(spark)
+    paths = [f"{workdir}/{i}.txt" for i in range(60)]
+    for path in paths:
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write("x\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list files")
+    spark.read.text(paths)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(stage).numTasks <= 16 for stage in stages)
