@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import seconds_between
-from sensorlake.operators.sequence import with_running_max
 from sensorlake.plans.common import lake
 from sensorlake.session import fresh_dir
 from sensorlake.sinks import tables as sink
@@ -31,23 +30,36 @@ def forecast_rows(bronze: DataFrame) -> DataFrame:
     sums = rows.groupBy(sensor, "_hour", "cutoff").agg(
         F.count("*").alias("_n"), F.sum("temperature").alias("_sum"),
         F.max(F.struct("event_time", "temperature")).alias("_last"))
-    targets = sums.groupBy(sensor, F.col("_hour").alias("cutoff")).agg((F.sum("_sum") / F.sum("_n")).alias("target"))
 
-    spread = sums.where(F.col("cutoff") <= F.col("_hour") + day).select(
-        sensor, "_n", "_sum", "_hour", F.explode(F.sequence("cutoff", F.col("_hour") + day, hour)).alias("cutoff"))
-    yesterday = F.col("cutoff") == F.col("_hour") + day
-    recent = spread.groupBy(sensor, "cutoff").agg(
-        F.sum("_n").alias("readings_24h"), (F.sum("_sum") / F.sum("_n")).alias("avg_24h"),
-        (F.sum(F.when(yesterday, F.col("_sum"))) / F.sum(F.when(yesterday, F.col("_n")))).alias("same_hour_yesterday"))
+    # A sensor has few such sums, however many readings it sends.  They go to one place, and
+    # only there are they spread over the hours: the one they are the target of, the one at
+    # which they have arrived, and all at which they count as recent.
+    arrived, until = F.col("_arrived"), F.col("_hour") + day
+    later = F.when(arrived <= until, F.sequence(arrived, until, hour)).otherwise(F.array(arrived))
+    spread = sums.withColumnRenamed("cutoff", "_arrived").repartition(sensor).select(
+        "*", F.explode(F.concat(F.array("_hour"), later)).alias("cutoff"))
+    own, new = F.col("cutoff") == F.col("_hour"), F.col("cutoff") == arrived
+    recent, yesterday = F.col("cutoff").between(arrived, until), (F.col("cutoff") == until) & (arrived <= until)
 
+    def count(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("_n")))
+
+    def mean(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("_sum"))) / count(where)
+
+    # Sums of different hours never share an event time, so the latest one is unique here.
+    last_time = F.when(new, F.col("_last.event_time"))
+    hours = spread.groupBy(sensor, "cutoff").agg(
+        mean(own).alias("target"), F.coalesce(count(recent), F.lit(0)).alias("readings_24h"), mean(recent).alias("avg_24h"),
+        mean(yesterday).alias("same_hour_yesterday"), F.max(last_time).alias("event_time"),
+        F.max_by("_last.temperature", last_time).alias("temperature"))
     # The latest reading of all that had arrived by then.
-    arrived = sums.select(sensor, "cutoff", "_last").unionByName(targets.select(sensor, "cutoff"), allowMissingColumns=True)
-    known = with_running_max(arrived.groupBy(sensor, "cutoff").agg(F.max("_last").alias("_new")),
-                             [sensor], "cutoff", None, "_new", "_last")
-    return (targets.join(known, [sensor, "cutoff"]).join(recent, [sensor, "cutoff"], "left").select(
+    latest = F.max(F.when(F.col("event_time").isNotNull(), F.struct("event_time", "temperature"))).over(
+        Window.partitionBy(sensor).orderBy("cutoff"))
+    return hours.withColumn("_last", latest).where(F.col("target").isNotNull()).select(
         sensor, "cutoff", "target", F.col("_last.temperature").alias("last_temperature"),
         seconds_between(F.col("cutoff"), F.col("_last.event_time")).alias("last_age_seconds"),
-        F.coalesce("readings_24h", F.lit(0)).alias("readings_24h"), "avg_24h", "same_hour_yesterday"))
+        "readings_24h", "avg_24h", "same_hour_yesterday")
 
 
 def forecast_training_set(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake import schemas
 from sensorlake.plans import quantile_store, shift_points, similar_sensors, training_sets
 from tests.conftest import lake
 from tests.spark_rows import as_tuples, same_multiset, table_rows
@@ -75,6 +76,13 @@ def test_forecast_training_set(spark, bronze):
     assert same_multiset(as_tuples(training_sets.forecast_training_set(spark, root)), expected)
 
 
+def test_forecast_rows_are_spread_after_the_last_shuffle(spark):
+    """Readings are moved twice: to be added up by hour, and to their sensor."""
+    readings = spark.createDataFrame([], schemas.CURATED)
+    plan = training_sets.forecast_rows(readings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2, plan
+
+
 def assert_quantiles(found, groups):
     assert {(r["day"], r["sensor_id"]) for r in found} == set(groups)
     for r in found:
