@@ -186,6 +186,22 @@ def test_bronze_as_stream_and_hourly_counts(spark, workdir):
     assert read_back(spark, f"{workdir}/copy", schemas.CURATED).count() == 2 * len(rows)
 
 
+def test_hourly_counts_write_only_what_changed(spark, workdir):
+    def arrive(sensor, hours):
+        rows = [(sensor, 20.0, 40.0, dt.datetime(2025, 3, 1, h), dt.datetime(2025, 3, 2), dt.date(2025, 3, 1)) for h in hours]
+        spark.createDataFrame(rows, schemas.CURATED).coalesce(1).write.mode("append").parquet(f"{workdir}/bronze")
+        finish(downstream.run_stream_hourly_counts(spark, f"{workdir}/bronze", f"{workdir}/counts", f"{workdir}/ck",
+                                                   trigger="availableNow", changes_only=True), 300)
+
+    arrive("S-1", [8, 9, 9])
+    arrive(None, [9])
+    arrive("S-1", [9])
+    written = spark.read.parquet(f"{workdir}/counts").groupBy("batch").count().collect()
+    assert sorted(tuple(r) for r in written) == [(0, 2), (1, 1), (2, 1)]
+    counts = downstream.read_hourly_counts(spark, f"{workdir}/counts").collect()
+    assert {(r["sensor_id"], r["window_start"].hour, r["rows"]) for r in counts} == {("S-1", 8, 1), ("S-1", 9, 3), (None, 9, 1)}
+
+
 def _bronze_file(spark, folder, name, rows, mtime):
     df = spark.createDataFrame(rows, schemas.CURATED).coalesce(1)
     out = f"{folder}/{name}"
