@@ -202,6 +202,19 @@ def test_hourly_counts_write_only_what_changed(spark, workdir):
     assert {(r["sensor_id"], r["window_start"].hour, r["rows"]) for r in counts} == {("S-1", 8, 1), ("S-1", 9, 3), (None, 9, 1)}
 
 
+def test_files_of_a_batch_are_looked_up_without_tasks(spark, workdir):
+    os.makedirs(f"{workdir}/landing")
+    for i in range(40):
+        with open(f"{workdir}/landing/f{i}.json", "w") as f:
+            f.write('{"sensor_id": "S-1", "event_time": "2025-03-01 10:00:00"}\n')
+    [query] = ingest.run_bronze_ingest(spark, f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ck",
+                                       trigger="availableNow", max_files_per_trigger=None)
+    finish(query, 300)
+    assert read_back(spark, f"{workdir}/bronze", schemas.CURATED).count() == 40
+    # The batch itself is the only job.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
+
+
 def _bronze_file(spark, folder, name, rows, mtime):
     df = spark.createDataFrame(rows, schemas.CURATED).coalesce(1)
     out = f"{folder}/{name}"
