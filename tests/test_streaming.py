@@ -207,12 +207,14 @@ def test_files_of_a_batch_are_looked_up_without_tasks(spark, workdir):
     for i in range(40):
         with open(f"{workdir}/landing/f{i}.json", "w") as f:
             f.write('{"sensor_id": "S-1", "event_time": "2025-03-01 10:00:00"}\n')
-    [query] = ingest.run_bronze_ingest(spark, f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ck",
-                                       trigger="availableNow", max_files_per_trigger=None)
-    finish(query, 300)
+    queries = ingest.run_bronze_ingest(spark, f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ck", trigger="availableNow",
+                                       max_files_per_trigger=None, quarantine_path=f"{workdir}/quarantine")
+    for query in queries:
+        finish(query, 300)
     assert read_back(spark, f"{workdir}/bronze", schemas.CURATED).count() == 40
-    # The batch itself is the only job.
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
+    # The batch itself is the only job of each stream.
+    jobs = [spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)) for query in queries]
+    assert [len(ids) for ids in jobs] == [1, 1]
 
 
 def _bronze_file(spark, folder, name, rows, mtime):
