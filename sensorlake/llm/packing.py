@@ -11,6 +11,7 @@ joined in the same way across partitions.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from sensorlake.llm.tables import keep, read
 
@@ -32,6 +33,8 @@ TOKEN_BYTES = 4
 # Unfinished sequences of so many partitions are joined in one task, 16 kB each.
 PARTITIONS_JOINED = 1000
 CACHED_CHARS = 3_000_000
+# Small Latin letters: nothing to normalise, and no place to cut a word.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 # Ids of documents are text on the way, as pandas would round large numbers beside null ones.
 PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -40,12 +43,16 @@ class WordEncoder:
     """Token ids as little-endian 32-bit numbers.
 
     The tokenizer never joins text across a space, so each word between spaces is
-    encoded once and remembered.
+    encoded once and remembered.  Plain words go to a copy of the tokenizer that neither
+    normalises nor looks for places to cut, which takes half the time.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.for_plain_words = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.for_plain_words.normalizer = normalizers.Sequence([])
+        self.for_plain_words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.known: dict[str, bytes] = {}
         self.known_chars = 0
 
@@ -54,13 +61,16 @@ class WordEncoder:
         new = [word for word in set(words) if word not in self.known]
         if self.known_chars > CACHED_CHARS:
             self.known, self.known_chars, new = {}, 0, list(set(words))
-        if new:
-            self._learn(new)
+        plain = [word for word in new if PLAIN_WORD.fullmatch(word)]
+        if plain:
+            self._learn(plain, self.for_plain_words)
+        if len(plain) < len(new):
+            self._learn([word for word in new if not PLAIN_WORD.fullmatch(word)], self.tokenizer)
         return b"".join(map(self.known.__getitem__, words))
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], tokenizer: Tokenizer) -> None:
         """Encodes many words in one call and tells their tokens apart by position."""
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        encoded = tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4").tobytes()
         word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
         first = TOKEN_BYTES * np.searchsorted([start for start, _ in encoded.offsets], word_starts)

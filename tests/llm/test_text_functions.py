@@ -126,6 +126,14 @@ def test_words_encode_as_the_whole_text():
         assert encoder.encode(text) == np.array(whole, "<u4").tobytes()
 
 
+def test_plain_words_need_no_normalising():
+    encoder, text = packing.WordEncoder(packing.tokenizer_path()), "s don re été straße über año a ll œuvre anblewh oftionnten"
+    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.encode("œuvre")
+    encoder.tokenizer = None
+    assert encoder.encode(text) == np.array(whole, "<u4").tobytes()
+
+
 def test_toxicity_of_texts_not_learned_from():
     draw = random.Random(4)
     syllables = ["ka", "lo", "mi", "ten", "ru", "sha", "vo", "pel", "din", "or"]
